@@ -89,7 +89,7 @@ def idempotency_gate(requests: DataFrame, ledger: DataFrame, force: bool = False
     if force:
         return requests
     done = ledger.where(is_done(F.col("status"))).select(*RUN_KEY)
-    return requests.join(done, RUN_KEY, "left_anti")
+    return requests.join(done, RUN_KEY, "left_anti").select(requests.columns)
 
 
 def started_events(admitted: DataFrame, at: Column, id_col: str = "delivery_id") -> DataFrame:

@@ -358,3 +358,37 @@ RETENTION_AS_OF = dt.datetime(2026, 12, 31)
 
 def raw_retention(spark, tables_dir) -> DataFrame:
     return responses.raw_retention(Tables(spark, tables_dir).raw_api_payloads, RETENTION_AS_OF)
+
+
+# Reference SQL (DuckDB) for the jobs that need no JSON decoding.
+
+RESPONSE_CLASSIFY_SQL = """
+SELECT delivery_id,
+  CASE WHEN http_status = 200 THEN 'PROCEED' WHEN http_status = 204 THEN 'NO_CONTENT'
+       WHEN http_status IN (403, 404) THEN 'API_ERROR' ELSE 'FAILED' END AS outcome,
+  http_status IN (429, 500, 502, 503, 504) AS retryable
+FROM deliveries
+"""
+
+RUN_KEY_SQL = """
+SELECT delivery_id, strftime(requested_date, '%d%m%Y') AS date_text,
+  feed_name || '|' || strftime(requested_date, '%d%m%Y') || '|' || execution_context || '|'
+    || execution_window AS run_key
+FROM deliveries
+"""
+
+DELIVERY_SCAN_SQL = """
+SELECT *, CAST(length(body) AS BIGINT) AS body_chars FROM deliveries
+WHERE requested_date BETWEEN DATE '2026-12-24' AND DATE '2026-12-30'
+"""
+
+FEED_ROUTE_SQL = """
+SELECT d.delivery_id, c.table_name, c.key_columns,
+  CASE WHEN c.table_name IS NULL THEN 'TABLE_NOT_FOUND' WHEN len(c.key_columns) = 0 THEN 'NO_KEY'
+       ELSE 'OK' END AS route
+FROM deliveries d LEFT JOIN feed_catalog c ON lower(d.feed_name) = lower(c.table_name)
+"""
+
+RAW_RETENTION_SQL = """
+SELECT * FROM raw_api_payloads WHERE received_at >= TIMESTAMP '2026-12-17 00:00:00'
+"""

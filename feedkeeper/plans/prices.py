@@ -132,12 +132,32 @@ def monthly_price_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PriceLoad(spark, tables_dir).orphans()
 
 
+QUEUE_ENTRY_COLUMNS = ["feed_name", "requested_date", *PRICE_COLUMNS, "reason", "retry_count",
+                       "resolved"]
+
+
+def queue_rows(entries: DataFrame) -> DataFrame:
+    """New quarantine entries in the stored layout, with a stable id from their identity."""
+    return entries.select(
+        F.xxhash64("feed_name", "requested_date", "payload_hash").alias("reject_id"),
+        "feed_name", "requested_date", "reason", "row_payload", "created_at",
+        "retry_count", "resolved", F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
+        F.lit(None).cast("timestamp_ntz").alias("last_retry_at"), "payload_hash")
+
+
 def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orphan price rows not already queued, as the entries appended to the quarantine."""
+    """Park new price orphans: append entries not yet queued, return them as appended.
+
+    The landed quarantine is only read; entries go to an append-only log in
+    the session's work folder, each with its payload and payload hash.
+    """
     load = PriceLoad(spark, tables_dir)
     entries = quarantine.new_entries(load.orphans().drop("rows_rejected", "reason"),
                                      PRICE_COLUMNS, load.tables.rejected_ingestion_rows)
-    return entries
+    store = TableStore(spark, fresh_location(spark, "quarantine_append"))
+    store.append("entries", entries)
+    appended = spark.read.parquet(store.path("entries"))
+    return appended.select(*QUEUE_ENTRY_COLUMNS)
 
 
 def price_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,11 +177,7 @@ def persist_price_load(spark: SparkSession, tables_dir: str, store: TableStore)
         allowMissingColumns=True)
     entries = quarantine.new_entries(load.orphans().drop("rows_rejected", "reason"),
                                      PRICE_COLUMNS, queue)
-    store.append("rejected_ingestion_rows", entries.select(
-        F.xxhash64("feed_name", "requested_date", "payload_hash").alias("reject_id"),
-        "feed_name", "requested_date", "reason", "row_payload", "created_at",
-        "retry_count", "resolved", F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
-        F.lit(None).cast("timestamp_ntz").alias("last_retry_at"), "payload_hash"))
+    store.append("rejected_ingestion_rows", queue_rows(entries))
     path = store.write_version("monthlyprice", load.final())
     store.append("run_attempts", load.ledger_rows())
     return path
@@ -188,3 +204,140 @@ def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, fresh_location(spark, "table_sink"))
     path = store.write_version("monthlyprice", load.final())
     return spark.read.schema(SCHEMAS["monthlyprice"]).parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the one-batch price jobs return; the test suite compares them.
+
+_PK = "fincode, month, year"
+_REC = "fincode, month, year, scripcode, open, high, low, close, volume, value, flag"
+_DISTINCT_CHANGES = "(SELECT DISTINCT * FROM price_changes)"
+
+APPLY_DELETES_SQL = """
+SELECT m.* FROM monthlyprice m WHERE NOT EXISTS (
+  SELECT 1 FROM price_changes p WHERE p.flag = 'D' AND p.fincode = m.fincode
+  AND p.month = m.month AND p.year = m.year)
+"""
+
+INSERT_IF_ABSENT_SQL = """
+SELECT * FROM monthlyprice
+UNION ALL
+SELECT k.fincode, k.month, k.year, NULL::INTEGER, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+  NULL::DOUBLE, NULL::DECIMAL(38,10), NULL::DOUBLE, NULL::VARCHAR
+FROM (SELECT DISTINCT fincode, month, year FROM price_changes
+      WHERE flag IN ('A', 'O') AND fincode IS NOT NULL AND month IS NOT NULL AND year IS NOT NULL) k
+WHERE NOT EXISTS (SELECT 1 FROM monthlyprice m WHERE m.fincode = k.fincode AND m.month = k.month
+                  AND m.year = k.year)
+"""
+
+FK_SPLIT_SQL = f"""
+SELECT delivery_id, row_pos,
+  fincode IS NOT NULL AND EXISTS (SELECT 1 FROM company_master c WHERE c.fincode = p.fincode)
+    AS has_parent
+FROM {_DISTINCT_CHANGES} p
+"""
+
+DEDUPE_CHANGES_SQL = f"""
+SELECT delivery_id, {_PK}, row_pos, flag FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id, {_PK}
+    ORDER BY (flag = 'O') DESC, row_pos DESC) AS rn
+  FROM {_DISTINCT_CHANGES} WHERE flag IN ('A', 'O')) WHERE rn = 1
+"""
+
+CHECK_MASS_DELETE_SQL = f"""
+SELECT delivery_id, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE flag = 'D') AS BIGINT) AS deletes,
+  CASE WHEN count(*) FILTER (WHERE flag = 'D') > 0.4 * count(*) AND count(*) > 50 THEN 'error'
+       WHEN count(*) FILTER (WHERE flag = 'D') > 0.4 * count(*) THEN 'warning'
+       ELSE 'ok' END AS verdict
+FROM {_DISTINCT_CHANGES} GROUP BY delivery_id
+"""
+
+
+
+_ADMITTED = f"""
+  SELECT * FROM {_DISTINCT_CHANGES} p
+  WHERE p.fincode IS NOT NULL AND EXISTS (SELECT 1 FROM company_master c WHERE c.fincode = p.fincode)
+    AND p.month IS NOT NULL AND p.year IS NOT NULL AND p.flag IN ('A', 'O', 'D')
+"""
+
+
+def _merge_sql(admitted: str, with_deletes: bool) -> str:
+    deletes = "bool_or(flag = 'D')" if with_deletes else "false"
+    return f"""
+WITH adm AS ({admitted}),
+per_key AS (SELECT {_PK}, {deletes} AS has_delete FROM adm GROUP BY {_PK}),
+win AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_PK}
+    ORDER BY (flag = 'O') DESC, received_at DESC, delivery_id DESC, row_pos DESC) AS rn
+  FROM adm WHERE flag IN ('A', 'O')) WHERE rn = 1),
+j AS (
+  SELECT coalesce(m.fincode, k.fincode) AS k_fincode, coalesce(m.month, k.month) AS k_month,
+    coalesce(m.year, k.year) AS k_year, m.fincode IS NOT NULL AS stored, k.fincode IS NOT NULL AS touched,
+    k.has_delete, w.fincode IS NOT NULL AS has_winner,
+    m.scripcode AS s_scripcode, m.open AS s_open, m.high AS s_high, m.low AS s_low, m.close AS s_close,
+    m.volume AS s_volume, m.value AS s_value, m.flag AS s_flag,
+    w.scripcode, w.open, w.high, w.low, w.close, w.volume, w.value, w.flag
+  FROM monthlyprice m
+  FULL OUTER JOIN per_key k ON m.fincode = k.fincode AND m.month = k.month AND m.year = k.year
+  LEFT JOIN win w ON w.fincode = k.fincode AND w.month = k.month AND w.year = k.year),
+a AS (
+  SELECT *, CASE
+    WHEN NOT touched THEN 'untouched'
+    WHEN has_delete AND NOT has_winner THEN 'deleted'
+    WHEN has_delete THEN CASE WHEN stored THEN 'reinserted' ELSE 'inserted' END
+    WHEN NOT stored THEN 'inserted'
+    WHEN s_scripcode IS DISTINCT FROM scripcode OR s_open IS DISTINCT FROM open
+      OR s_high IS DISTINCT FROM high OR s_low IS DISTINCT FROM low
+      OR s_close IS DISTINCT FROM close OR s_volume IS DISTINCT FROM volume
+      OR s_value IS DISTINCT FROM value OR s_flag IS DISTINCT FROM flag THEN 'updated'
+    ELSE 'unchanged' END AS action
+  FROM j)
+SELECT k_fincode AS fincode, k_month AS month, k_year AS year,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN scripcode ELSE s_scripcode END AS scripcode,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN open ELSE s_open END AS open,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN high ELSE s_high END AS high,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN low ELSE s_low END AS low,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN close ELSE s_close END AS close,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN volume ELSE s_volume END AS volume,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN value ELSE s_value END AS value,
+  CASE WHEN action IN ('inserted', 'reinserted', 'updated') THEN flag ELSE s_flag END AS flag,
+  action
+FROM a WHERE action <> 'deleted'
+"""
+
+
+CDC_MERGE_SQL = _merge_sql(_ADMITTED, True)
+
+UPSERT_CHANGED_SQL = _merge_sql(f"""
+  SELECT * FROM {_DISTINCT_CHANGES}
+  WHERE flag IN ('A', 'O') AND fincode IS NOT NULL AND month IS NOT NULL AND year IS NOT NULL""",
+                                False)
+
+MERGE_COUNTS_SQL = f"""
+WITH m AS ({CDC_MERGE_SQL}), b AS (SELECT * FROM {_DISTINCT_CHANGES})
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM m WHERE action IN ('inserted', 'reinserted', 'updated'))
+    AS upserted,
+  (SELECT CAST(count(*) AS BIGINT) FROM b WHERE flag = 'D' AND month IS NOT NULL AND year IS NOT NULL
+     AND fincode IS NOT NULL AND EXISTS (SELECT 1 FROM company_master c WHERE c.fincode = b.fincode))
+    AS deleted,
+  (SELECT CAST(count(*) AS BIGINT) FROM b WHERE fincode IS NULL
+     OR NOT EXISTS (SELECT 1 FROM company_master c WHERE c.fincode = b.fincode)) AS rejected
+"""
+
+_APPLIED = f"""
+  SELECT delivery_id FROM {_DISTINCT_CHANGES} GROUP BY delivery_id
+  HAVING count(*) FILTER (WHERE flag IS NULL OR flag NOT IN ('A', 'O', 'D')) = 0
+    AND count(*) FILTER (WHERE fincode IS NULL OR month IS NULL OR year IS NULL) = 0
+    AND NOT (count(*) > 50 AND count(*) FILTER (WHERE flag = 'D') > 0.4 * count(*))
+"""
+
+MONTHLY_PRICE_QUARANTINE_SQL = f"""
+SELECT feed_name, requested_date, {_REC}, 'Missing fincode in company_master' AS reason,
+  CAST(count(*) AS BIGINT) AS rows_rejected
+FROM {_DISTINCT_CHANGES} p
+WHERE delivery_id IN ({_APPLIED})
+  AND NOT EXISTS (SELECT 1 FROM company_master c WHERE c.fincode = p.fincode)
+GROUP BY feed_name, requested_date, {_REC}
+"""
