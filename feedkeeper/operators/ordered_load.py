@@ -97,18 +97,49 @@ def delivery_key_events(admitted: DataFrame, layout: FeedLayout) -> DataFrame:
                            group_extra=[layout.arrival, layout.delivery], flag=layout.flag)
 
 
+def key_state(target: DataFrame, layout: FeedLayout) -> DataFrame:
+    """A table as fold state: per key, an order that loses to every event, and the row."""
+    order = F.struct(F.lit(0).alias("rank"), F.lit(None).cast("timestamp_ntz").alias("at"),
+                     F.lit(None).cast("bigint").alias("delivery"))
+    return target.select(*layout.key, order.alias("_order"),
+                         F.struct(*[F.col(c) for c in layout.columns]).alias("_row"))
+
+
+def event_state(events: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Per (delivery, key) events as fold state: the delivery's order and its outcome row.
+
+    The row is the winning upsert, or null when the delivery only deletes the
+    key (a tombstone, so a late, older delivery cannot bring the key back).
+    """
+    order = F.struct(F.lit(1).alias("rank"), F.col(layout.arrival).cast("timestamp_ntz").alias("at"),
+                     F.col(layout.delivery).cast("bigint").alias("delivery"))
+    return events.select(*layout.key, order.alias("_order"), F.col("_w").alias("_row"))
+
+
+def fold(state: DataFrame, events: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Combine fold states: per key, the entry with the greatest order wins.
+
+    Applying deliveries one after another leaves each key as the last
+    delivery touching it made it, so the fold is associative and idempotent:
+    folding the same delivery twice, or deliveries in any grouping, gives the
+    same state.  One aggregation by key, partially aggregated before the
+    shuffle.
+    """
+    both = state.unionByName(events)
+    return (both.groupBy(*layout.key)
+            .agg(F.max_by(F.struct("_order", "_row"), "_order").alias("_s"))
+            .select(*layout.key, F.col("_s._order").alias("_order"), F.col("_s._row").alias("_row")))
+
+
+def state_rows(state: DataFrame, layout: FeedLayout) -> DataFrame:
+    """The table a fold state describes: live rows only, in column order."""
+    return (state.where(F.col("_row").isNotNull())
+            .select(*[F.col("_row")[c].alias(c) for c in layout.columns]))
+
+
 def final_table(target: DataFrame, events: DataFrame, layout: FeedLayout) -> DataFrame:
     """The table after every event: per key, the last touching delivery decides."""
-    key, cols = layout.key, layout.columns
-    last = (events.groupBy(*key)
-            .agg(F.max_by(F.struct("_has_delete", "_w"),
-                          F.struct(*[F.col(c) for c in layout.delivery_order])).alias("_last")))
-    t = target.select(*key, F.struct(*[F.col(c) for c in cols]).alias("_s"))
-    joined = t.join(last, on=key, how="full_outer")
-    row = (F.when(F.col("_last").isNull(), F.col("_s"))
-           .otherwise(F.col("_last._w")))
-    return (joined.select(row.alias("_r")).where(F.col("_r").isNotNull())
-            .select(*[F.col("_r")[c].alias(c) for c in cols]))
+    return state_rows(fold(key_state(target, layout), event_state(events, layout), layout), layout)
 
 
 def delivery_counts(target: DataFrame, rows: DataFrame, verdicts: DataFrame,

@@ -1,9 +1,9 @@
 """A folder of versioned tables and append-only logs.
 
 Merged tables are written as a new version in a fresh folder, never over the
-version being read; the previous version stays readable until the new write
-has completed.  Logs (quarantine entries, run events, raw archive) are only
-ever appended to.
+version being read; the previous version stays readable until the new one is
+complete, and a small pointer log names the versions.  Logs (quarantine
+entries, run events, raw archive) are only appended to.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+POINTERS = "_versions"
 
 
 class TableStore:
@@ -23,12 +26,35 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write_version(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new version of ``name``; returns its folder."""
-        path = f"{self.path(name)}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+    def write_version(self, name: str, df: DataFrame, version: int | None = None) -> str:
+        """Write ``df`` as a version of ``name`` and record it; returns its folder.
+
+        A given ``version`` (a micro-batch id) names the folder, so a replayed
+        batch rewrites its own version and never the one it reads from.
+        """
+        if version is None:
+            version = int(time.time() * 1000)
+        path = f"{self.path(name)}/v{version:015d}"
+        df.write.mode("overwrite").parquet(path)
+        pointer = self.spark.createDataFrame([(int(version), path)], "version bigint, path string")
+        pointer.write.mode("append").parquet(f"{self.path(name)}/{POINTERS}")
         return path
 
+    def latest(self, name: str, before: int | None = None) -> str | None:
+        """Folder of the newest recorded version (older than ``before`` if given)."""
+        try:
+            p = self.spark.read.parquet(f"{self.path(name)}/{POINTERS}")
+        except AnalysisException:
+            return None
+        if before is not None:
+            p = p.where(F.col("version") < before)
+        row = p.orderBy(F.col("version").desc()).select("path").first()
+        return row["path"] if row else None
+
+    def read_latest(self, name: str, schema: str, before: int | None = None) -> DataFrame | None:
+        path = self.latest(name, before)
+        return None if path is None else self.spark.read.schema(schema).parquet(path)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:

@@ -75,3 +75,23 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a landed table.
+
+    The last character becomes a one-character class, which makes the path a
+    glob; the stream source then takes a single landed file as well as a
+    folder of files under that name.
+    """
+    p = table_path(tables_dir, name)
+    return f"{p[:-1]}[{p[-1]}]"
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of new files, with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_path(tables_dir, name))
