@@ -18,6 +18,7 @@ from feedkeeper.functions import dates, numbers, text
 from feedkeeper.functions.envelope import STATE_OK
 from feedkeeper.functions.fingerprint import payload_fingerprint
 from feedkeeper.operators import conform, validate
+from feedkeeper.session import materialize
 from feedkeeper.sources import responses
 from feedkeeper.sources.specs import alias_table, load_specs
 from feedkeeper.sources.tables import Tables
@@ -30,10 +31,13 @@ DONE_ROUTES = [responses.ROUTE_OK, responses.ROUTE_NO_KEY]
 class Responses:
     """Shared, lazily built plans over one folder's landed responses."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, deliveries: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, deliveries: DataFrame | None = None,
+                 exchanges: DataFrame | None = None, children: DataFrame | None = None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.deliveries = deliveries if deliveries is not None else self.t.deliveries
+        self.exchanges = exchanges if exchanges is not None else self.t.stockexchangemaster
+        self.children = children if children is not None else self.t.monthlyprice
 
     @cached_property
     def specs(self):
@@ -47,13 +51,18 @@ class Responses:
     def exploded(self) -> DataFrame:
         return responses.envelope_explode(self.deliveries)
 
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """The decoded records, checkpointed once: every later step reads them."""
+        return materialize(self.exploded)
+
     @cached_property
     def states(self) -> DataFrame:
-        return self.exploded.select("delivery_id", "state").distinct()
+        return self.decoded.select("delivery_id", "state").distinct()
 
     @cached_property
     def records(self) -> DataFrame:
-        return responses.ok_records(self.exploded)
+        return responses.ok_records(self.decoded)
 
     @cached_property
     def appearance(self) -> DataFrame:
@@ -131,7 +140,7 @@ class Responses:
     @cached_property
     def fk_violations(self) -> DataFrame:
         rows = self.listing_rows().join(self.accepted, "delivery_id", "left_semi")
-        exchanges = self.t.stockexchangemaster.select(F.col("stk_id").cast("bigint").alias("stk_id"))
+        exchanges = self.exchanges.select(F.col("stk_id").cast("bigint").alias("stk_id"))
         return (rows.where(F.col("flag").isin("A", "O") & F.col("stk_id").isNotNull())
                 .join(exchanges, "stk_id", "left_anti")
                 .select("delivery_id", "row_pos", "stk_id"))
@@ -141,7 +150,7 @@ class Responses:
         spec = self.specs["company_master"]
         rows = (conform.conform_rows(self.records_of("company_master"), self.header_maps, spec)
                 .join(self.accepted, "delivery_id", "left_semi"))
-        children = (self.t.monthlyprice.groupBy("fincode")
+        children = (self.children.groupBy("fincode")
                     .agg(F.count(F.lit(1)).alias("child_rows")))
         return (rows.where(F.col("flag") == "D").select("delivery_id", "row_pos", "fincode")
                 .join(children, "fincode")
@@ -149,9 +158,10 @@ class Responses:
 
     @cached_property
     def fingerprints(self) -> DataFrame:
-        return (self.deliveries.select("delivery_id", payload_fingerprint(F.col("body"))
-                                       .alias("fingerprint"))
-                .where(F.col("fingerprint").isNotNull()))
+        return materialize(
+            self.deliveries.select("delivery_id", payload_fingerprint(F.col("body"))
+                                   .alias("fingerprint"))
+            .where(F.col("fingerprint").isNotNull()))
 
     @cached_property
     def intrinsic_good(self) -> DataFrame:

@@ -68,3 +68,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, never used path below the work root, for one written version."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut ``df``'s lineage by checkpointing it to the shared work folder.
+
+    Used where an expensive step (decoding documents) feeds many later
+    joins; the reliable checkpoint survives lost executors, unlike a local
+    one, and keeps later plans short.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
