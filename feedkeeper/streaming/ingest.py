@@ -1,0 +1,90 @@
+"""Continuous ingestion: newly landed responses for all feeds, then a quarantine replay.
+
+Each micro-batch of responses is loaded like a daily run (ledger gate,
+statuses, archive, parent-first merges, parking orphans), then one replay
+pass runs over the quarantine: resolved rows merge into their tables (the
+tables are written before the rows are marked resolved) and every other due
+row spends one try.  All state lives in versioned tables named by the batch
+id, so a replayed micro-batch rewrites its own versions and Spark's
+checkpoint makes a restart resume with the first unfinished batch.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedkeeper.operators import quarantine as Q
+from feedkeeper.plans import queue as queue_jobs
+from feedkeeper.plans.pipeline import PARENT, FeedLoadJob
+from feedkeeper.session import fresh_location
+from feedkeeper.sources.store import TableStore
+from feedkeeper.sources.tables import SCHEMAS, Tables, read_stream
+
+QUEUE_STATE = "queue_state"
+
+
+class IngestStep:
+    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore,
+                 replay: bool = True):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self.store = store
+        self.replay = replay
+        self.t = Tables(spark, tables_dir)
+        self.job = FeedLoadJob(spark, tables_dir, store)
+
+    def queue(self, batch_id: int) -> DataFrame:
+        schema = SCHEMAS["rejected_ingestion_rows"]
+        state = self.store.read_latest(QUEUE_STATE, schema, before=batch_id)
+        base = state if state is not None else self.t.rejected_ingestion_rows
+        appended = self.store.read("rejected_ingestion_rows", schema)
+        return base.unionByName(appended.join(base.select("reject_id"), "reject_id", "left_anti"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.job.run(batch, version=batch_id)
+        if not self.replay:
+            return
+        parents = self.job.current(PARENT)
+        queue = self.queue(batch_id)
+        p = queue_jobs.ReplayPass(self.spark, self.tables_dir, queue=queue,
+                                  parents=parents if parents is not None else None)
+        resolved = p.resolved_rows()
+        specs = self.job_specs()
+        names = [r["table_name"] for r in resolved.select("table_name").distinct().collect()]
+        for name in sorted(names):
+            spec = specs[name]
+            target = self.job.current(name)
+            if target is None:
+                target = self.spark.createDataFrame([], spec.ddl)
+            self.store.write_version(name, queue_jobs.replay_merge(target, resolved, spec),
+                                     version=batch_id)
+        at = dt.datetime.utcnow().replace(microsecond=0)
+        kept = Q.retry_bookkeeping(queue, p.outcomes, at)
+        state = queue.drop("retry_count", "resolved", "resolved_at", "last_retry_at").join(kept, "reject_id")
+        self.store.write_version(QUEUE_STATE, state.select(*queue.columns), version=batch_id)
+
+    def job_specs(self):
+        from feedkeeper.sources.specs import load_specs
+        return load_specs(self.t.feed_catalog, self.t.feed_columns)
+
+
+def run_ingest_stream(spark: SparkSession, tables_dir: str, store: TableStore, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> IngestStep:
+    step = IngestStep(spark, tables_dir, store)
+    responses = read_stream(spark, tables_dir, "deliveries", max_files_per_trigger)
+    q = (responses.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return step
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed response as a stream; the finish events it recorded."""
+    root = fresh_location(spark, "ingest_stream")
+    store = TableStore(spark, root)
+    run_ingest_stream(spark, tables_dir, store, f"{root}/checkpoint")
+    return (store.read("run_attempts", SCHEMAS["run_attempts"])
+            .where(F.col("event") == "finish"))
