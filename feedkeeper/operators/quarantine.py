@@ -49,18 +49,21 @@ def queued_hashes(queue: DataFrame) -> DataFrame:
 
 
 def new_entries(orphans: DataFrame, columns: list[str], queue: DataFrame,
-                created_at: Column | None = None, reason: str = ORPHAN_REASON) -> DataFrame:
+                created_at: Column | None = None, reason: str = ORPHAN_REASON,
+                hashes_given: bool = False) -> DataFrame:
     """Orphans not yet queued for the same feed, date and payload hash, as queue rows.
 
     ``orphans`` holds one row per distinct (feed, date, record).  The payload
     is a JSON object of the record columns under lower-case names, nulls
-    included.
+    included.  ``queue`` is the quarantine, or with ``hashes_given`` its
+    (feed, date, hash) rows as :func:`queued_hashes` gives them.
     """
     entries = (orphans
                .withColumn("row_payload", row_json(columns))
                .withColumn("payload_hash", payload_fingerprint(F.col("row_payload"),
                                                                fold_key_case=True)))
-    fresh = entries.join(queued_hashes(queue), ["feed_name", "requested_date", "payload_hash"],
+    known = queue if hashes_given else queued_hashes(queue)
+    fresh = entries.join(known, ["feed_name", "requested_date", "payload_hash"],
                          "left_anti")
     created = created_at if created_at is not None else F.localtimestamp()
     return fresh.select("feed_name", "requested_date", *columns,

@@ -66,7 +66,7 @@ class Responses:
 
     @cached_property
     def appearance(self) -> DataFrame:
-        return conform.key_appearance(responses.record_fields(self.records))
+        return materialize(conform.key_appearance(responses.record_fields(self.records)))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -83,16 +83,17 @@ class Responses:
 
     @cached_property
     def maps(self) -> DataFrame:
-        return conform.name_maps(self.resolved)
+        return materialize(conform.name_maps(self.resolved))
 
     @cached_property
     def header_maps(self) -> DataFrame:
         """Name maps from header normalisation alone (no aliases)."""
-        return conform.name_maps(self.headers.select("delivery_id", "column_name", "source_key"))
+        return materialize(conform.name_maps(
+            self.headers.select("delivery_id", "column_name", "source_key")))
 
     @cached_property
     def upper_maps(self) -> DataFrame:
-        return conform.upper_key_maps(self.appearance)
+        return materialize(conform.upper_key_maps(self.appearance))
 
     def routed_to(self, table_name: str) -> DataFrame:
         return self.routes.where(F.col("table_name") == table_name).select("delivery_id")
@@ -103,9 +104,8 @@ class Responses:
     @cached_property
     def projection(self) -> DataFrame:
         ok_routes = self.routes.where(F.col("route").isin(*DONE_ROUTES))
-        proj = conform.project_to_schema(self.resolved, ok_routes, self.t.feed_columns)
-        # A delivery whose names all miss the table still needs a row.
-        return proj
+        return materialize(conform.project_to_schema(self.resolved, ok_routes,
+                                                     self.t.feed_columns))
 
     @cached_property
     def flag_stats(self) -> DataFrame:
@@ -121,7 +121,7 @@ class Responses:
     def verdicts(self) -> DataFrame:
         ok = self.routes.where(F.col("route") == responses.ROUTE_OK).select("delivery_id")
         flags = self.flag_stats.join(ok, "delivery_id", "left_semi")
-        return validate.validate_batch(flags, self.key_stats)
+        return materialize(validate.validate_batch(flags, self.key_stats))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -196,8 +196,8 @@ class Responses:
              .rowsBetween(Window.unboundedPreceding, -1))
         marked = self.eligible.join(self.intrinsic_good, "delivery_id", "left")
         baseline = F.last(F.when(F.col("good"), F.col("fingerprint")), ignorenulls=True).over(w)
-        return marked.select("delivery_id", F.coalesce(F.col("fingerprint") == baseline,
-                                                       F.lit(False)).alias("skipped"))
+        return materialize(marked.select(
+            "delivery_id", F.coalesce(F.col("fingerprint") == baseline, F.lit(False)).alias("skipped")))
 
 
 def _ok_routed(r: Responses, routes: list[str]) -> DataFrame:
