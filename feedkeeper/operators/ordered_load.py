@@ -53,38 +53,65 @@ def mass_delete_verdict(rows: Column, deletes: Column, share: float = MASS_DELET
             .otherwise(F.lit("ok")))
 
 
+def row_marks(rows: DataFrame, layout: FeedLayout, parent_keys: DataFrame | None = None) -> DataFrame:
+    """One thin row per distinct (delivery, position) with validity marks and ``has_parent``.
+
+    Copies of a row (a delivery landed twice) collapse here.  Only fixed-width
+    marks are aggregated, so this is a hash aggregation combined map-side,
+    never a sort of whole rows.
+    """
+    marks = rows.select(
+        layout.delivery, layout.position,
+        (~flag_is(layout.flag, VALID_FLAGS)).cast("int").alias("_bad"),
+        (~keys_present(layout.key)).cast("int").alias("_null_key"),
+        flag_is(layout.flag, ["D"]).cast("int").alias("_d"),
+        F.col(layout.fk).alias("_fk"))
+    thin = (marks.groupBy(layout.delivery, layout.position)
+            .agg(F.max("_bad").alias("_bad"), F.max("_null_key").alias("_null_key"),
+                 F.max("_d").alias("_d"), F.max("_fk").alias(layout.fk)))
+    if parent_keys is None:
+        return thin.withColumn("has_parent", F.lit(True))
+    return mark_parent(thin, parent_keys, layout.fk)
+
+
 def check_mass_delete(rows: DataFrame, layout: FeedLayout, share: float = MASS_DELETE_SHARE,
                       size: int = MASS_DELETE_MIN_ROWS, allow_mass_delete: bool = False) -> DataFrame:
-    """Per delivery: rows, exact-``D`` rows and the mass-delete verdict."""
-    return (rows.groupBy(layout.delivery)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(flag_is(layout.flag, ["D"])).alias("deletes"))
+    """Per delivery: distinct rows, exact-``D`` rows and the mass-delete verdict."""
+    return (row_marks(rows, layout).groupBy(layout.delivery)
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("_d").cast("long").alias("deletes"))
             .withColumn("verdict", mass_delete_verdict(F.col("rows"), F.col("deletes"),
                                                        share, size, allow_mass_delete)))
 
 
-def delivery_verdicts(rows: DataFrame, layout: FeedLayout, share: float = MASS_DELETE_SHARE,
-                      size: int = MASS_DELETE_MIN_ROWS) -> DataFrame:
-    """Whole-batch validation of typed deliveries: one row per delivery with ``applied``.
+def delivery_verdicts(rows: DataFrame, layout: FeedLayout, parent_keys: DataFrame | None = None,
+                      share: float = MASS_DELETE_SHARE, size: int = MASS_DELETE_MIN_ROWS) -> DataFrame:
+    """Whole-batch validation of typed deliveries: one row per delivery.
 
     A delivery is skipped when any flag is not exactly A, O or D (null
     included), any key part is null, or it is a large batch of mostly deletes.
+    Besides ``applied`` it carries the distinct rows received and, for
+    applied deliveries, the delete rows admitted and the orphan rows
+    rejected (zero otherwise).
     """
-    return (rows.groupBy(layout.delivery)
-            .agg(F.count(F.lit(1)).alias("rows_received"),
-                 F.count_if(~flag_is(layout.flag, VALID_FLAGS)).alias("_bad_flags"),
-                 F.count_if(~keys_present(layout.key)).alias("_null_keys"),
-                 F.count_if(flag_is(layout.flag, ["D"])).alias("_deletes"))
-            .withColumn("applied",
-                        (F.col("_bad_flags") == 0) & (F.col("_null_keys") == 0)
-                        & (mass_delete_verdict(F.col("rows_received"), F.col("_deletes"),
-                                               share, size) != "error"))
-            .drop("_bad_flags", "_null_keys", "_deletes"))
+    zero = F.lit(0).cast("long")
+    v = (row_marks(rows, layout, parent_keys).groupBy(layout.delivery)
+         .agg(F.count(F.lit(1)).alias("rows_received"),
+              F.sum("_bad").alias("_bad_flags"), F.sum("_null_key").alias("_null_keys"),
+              F.sum("_d").alias("_deletes"),
+              F.count_if(F.col("has_parent") & (F.col("_d") == 1)).alias("_deleted"),
+              F.count_if(~F.col("has_parent")).alias("_rejected"))
+         .withColumn("applied",
+                     (F.col("_bad_flags") == 0) & (F.col("_null_keys") == 0)
+                     & (mass_delete_verdict(F.col("rows_received"), F.col("_deletes"),
+                                            share, size) != "error")))
+    return v.select(layout.delivery, "rows_received", "applied",
+                    F.when(F.col("applied"), F.col("_deleted")).otherwise(zero).alias("rows_deleted"),
+                    F.when(F.col("applied"), F.col("_rejected")).otherwise(zero).alias("rows_rejected"))
 
 
 def admitted_rows(rows: DataFrame, verdicts: DataFrame, parent_keys: DataFrame,
                   layout: FeedLayout) -> DataFrame:
-    """Rows of applied deliveries, marked with ``has_parent``."""
+    """Rows of applied deliveries, marked with ``has_parent`` (copies not yet collapsed)."""
     applied = verdicts.where("applied").select(layout.delivery)
     kept = rows.join(applied, on=layout.delivery, how="left_semi")
     return mark_parent(kept, parent_keys, layout.fk)
@@ -142,12 +169,14 @@ def final_table(target: DataFrame, events: DataFrame, layout: FeedLayout) -> Dat
     return state_rows(fold(key_state(target, layout), event_state(events, layout), layout), layout)
 
 
-def delivery_counts(target: DataFrame, rows: DataFrame, verdicts: DataFrame,
-                    admitted: DataFrame, events: DataFrame, layout: FeedLayout) -> DataFrame:
+def delivery_counts(target: DataFrame, verdicts: DataFrame, events: DataFrame,
+                    layout: FeedLayout) -> DataFrame:
     """Per delivery: received, applied, upserted, deleted and rejected rows.
 
     A key counts as upserted when its winner finds the key absent after the
     delivery's own deletes, or stored with different values (nulls equal).
+    The state before each delivery is the previous event of the key in
+    delivery order (a ``lag``), or the stored row for its first event.
     """
     key, cols = layout.key, layout.columns
     non_key = [c for c in cols if c not in key]
@@ -162,19 +191,11 @@ def delivery_counts(target: DataFrame, rows: DataFrame, verdicts: DataFrame,
                    | rows_differ(F.col("_w"), F.col("_before.row"), non_key)))
     ups = (with_state.groupBy(layout.delivery)
            .agg(F.count_if(upserted).alias("rows_upserted")))
-    side = (admitted.groupBy(layout.delivery)
-            .agg(F.count_if(F.col("has_parent") & flag_is(layout.flag, ["D"])).alias("rows_deleted"),
-                 F.count_if(~F.col("has_parent")).alias("rows_rejected")))
     zero = F.lit(0).cast("long")
     return (verdicts.join(ups, on=layout.delivery, how="left")
-            .join(side, on=layout.delivery, how="left")
             .select(layout.delivery, "rows_received", "applied",
                     F.when(F.col("applied"), F.coalesce("rows_upserted", zero)).otherwise(zero)
-                    .alias("rows_upserted"),
-                    F.when(F.col("applied"), F.coalesce("rows_deleted", zero)).otherwise(zero)
-                    .alias("rows_deleted"),
-                    F.when(F.col("applied"), F.coalesce("rows_rejected", zero)).otherwise(zero)
-                    .alias("rows_rejected")))
+                    .alias("rows_upserted"), "rows_deleted", "rows_rejected"))
 
 
 def orphan_groups(admitted: DataFrame, layout: FeedLayout, feed_col: str = "feed_name",
@@ -183,6 +204,7 @@ def orphan_groups(admitted: DataFrame, layout: FeedLayout, feed_col: str = "feed
     """Orphans of applied deliveries, once per (feed, date, row content), with their count."""
     group = [feed_col, date_col] + layout.columns
     return (admitted.where(~F.col("has_parent"))
+            .select(layout.delivery, layout.position, *group).distinct()
             .groupBy(*group)
             .agg(F.count(F.lit(1)).alias("rows_rejected"))
             .select(*group, F.lit(reason).alias("reason"), "rows_rejected"))

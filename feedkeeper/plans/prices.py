@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedkeeper.functions.fingerprint import row_fingerprint
 from feedkeeper.operators import merge, ordered_load, quarantine
 from feedkeeper.operators.ordered_load import FeedLayout
-from feedkeeper.session import fresh_location
+from feedkeeper.session import fresh_location, materialize
 from feedkeeper.sources.store import TableStore
 from feedkeeper.sources.tables import PRICE_COLUMNS, PRICE_KEY, SCHEMAS, Tables
 
@@ -23,7 +23,8 @@ BATCH_ORDER = ["received_at", "delivery_id", "row_pos"]
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.distinct_changes(Tables(spark, tables_dir).price_changes)
+    """The price change rows, a row landed twice counted once."""
+    return Tables(spark, tables_dir).price_changes.distinct()
 
 
 def apply_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,28 +93,29 @@ class PriceLoad:
         t = Tables(spark, tables_dir)
         self.tables = t
         self.target = t.monthlyprice
-        self.rows = _changes(spark, tables_dir)
-        self.verdicts = ordered_load.delivery_verdicts(self.rows, PRICES)
+        # Copies of a landed row need no collapsing for the per-key events
+        # (winner and delete marker ignore repeats); counts use the thin
+        # per-row marks, where copies collapse.
+        self.rows = t.price_changes
+        self.verdicts = materialize(ordered_load.delivery_verdicts(self.rows, PRICES,
+                                                                   t.company_master))
         self.admitted = ordered_load.admitted_rows(self.rows, self.verdicts, t.company_master,
                                                    PRICES)
-        self.events = ordered_load.delivery_key_events(self.admitted, PRICES)
+        self.events = materialize(ordered_load.delivery_key_events(self.admitted, PRICES))
 
     def final(self) -> DataFrame:
         return ordered_load.final_table(self.target, self.events, PRICES)
 
     def counts(self) -> DataFrame:
-        return ordered_load.delivery_counts(self.target, self.rows, self.verdicts,
-                                            self.admitted, self.events, PRICES)
+        return ordered_load.delivery_counts(self.target, self.verdicts, self.events, PRICES)
 
     def orphans(self) -> DataFrame:
         return ordered_load.orphan_groups(self.admitted, PRICES)
 
     def ledger_rows(self) -> DataFrame:
         """One finish event per delivery for the run ledger."""
-        firsts = (self.rows.groupBy("delivery_id")
-                  .agg(F.first("feed_name").alias("feed_name"),
-                       F.first("requested_date").alias("requested_date"),
-                       F.first("received_at").alias("received_at")))
+        firsts = (self.rows.select("delivery_id", "feed_name", "requested_date", "received_at")
+                  .distinct())
         c = self.counts().join(firsts, "delivery_id")
         return c.select(
             F.col("delivery_id").alias("event_id"), "feed_name", "requested_date",

@@ -42,8 +42,8 @@ class PriceStreamLoad:
         return prev if prev is not None else ordered_load.key_state(self.t.monthlyprice, PRICES)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["delivery_id", "row_pos"])
-        verdicts = ordered_load.delivery_verdicts(rows, PRICES)
+        rows = batch
+        verdicts = ordered_load.delivery_verdicts(rows, PRICES, self.t.company_master)
         admitted = ordered_load.admitted_rows(rows, verdicts, self.t.company_master, PRICES)
         queue = self.t.rejected_ingestion_rows.unionByName(
             self.store.read(QUEUE, SCHEMAS[QUEUE]))
