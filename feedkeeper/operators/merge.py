@@ -22,16 +22,6 @@ from feedkeeper.functions.rows import (UPSERT_FLAGS, VALID_FLAGS, flag_is, keys_
 ACTIONS_CHANGED = ["inserted", "reinserted", "updated"]
 
 
-def distinct_changes(changes: DataFrame, ident: list[str] | None = None) -> DataFrame:
-    """Count a delivery landed twice once.
-
-    Rows that share the identity columns (delivery id and position) are copies,
-    so deduplicating on the identity alone is exact and shuffles only it.
-    """
-    ident = ident or ["delivery_id", "row_pos"]
-    return changes.dropDuplicates(ident)
-
-
 def mark_parent(batch: DataFrame, parent_keys: DataFrame, fk: str = "fincode",
                 parent_key: str | None = None) -> DataFrame:
     """Add ``has_parent``: the row's foreign key exists among the parent keys.

@@ -23,8 +23,19 @@ BATCH_ORDER = ["received_at", "delivery_id", "row_pos"]
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The price change rows, a row landed twice counted once."""
-    return Tables(spark, tables_dir).price_changes.distinct()
+    """The landed price change rows.
+
+    A row landed twice is an exact copy (same delivery and position).  The
+    per-key steps (delete marker, winning upsert) give the same result with or
+    without copies, so whole rows are never deduplicated; jobs that count rows
+    collapse copies on thin projections instead.
+    """
+    return Tables(spark, tables_dir).price_changes
+
+
+def _distinct_rows(changes: DataFrame, *cols: str) -> DataFrame:
+    """One row per landed (delivery, position), keeping only ``cols``."""
+    return changes.select("delivery_id", "row_pos", *cols).distinct()
 
 
 def apply_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +70,8 @@ def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = _changes(spark, tables_dir)
     merged = merge.cdc_merge(t.monthlyprice, batch, PRICE_KEY, PRICE_COLUMNS, BATCH_ORDER,
                              parent_keys=t.company_master)
-    return merge.merge_counts(merged, batch, PRICE_KEY, t.company_master)
+    counted = _distinct_rows(batch, *PRICE_KEY, "flag")
+    return merge.merge_counts(merged, counted, PRICE_KEY, t.company_master)
 
 
 def dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +83,8 @@ def dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fk_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each change row's company exists."""
     t = Tables(spark, tables_dir)
-    marked = merge.mark_parent(_changes(spark, tables_dir), t.company_master)
+    marked = merge.mark_parent(_distinct_rows(_changes(spark, tables_dir), "fincode"),
+                               t.company_master)
     return marked.select("delivery_id", "row_pos", "has_parent")
 
 
@@ -82,8 +95,9 @@ def check_mass_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A digest of each change row's eleven record columns."""
-    return _changes(spark, tables_dir).select(
-        "delivery_id", "row_pos", row_fingerprint(PRICE_COLUMNS).alias("fingerprint"))
+    return (_changes(spark, tables_dir)
+            .select("delivery_id", "row_pos", row_fingerprint(PRICE_COLUMNS).alias("fingerprint"))
+            .distinct())
 
 
 class PriceLoad:
