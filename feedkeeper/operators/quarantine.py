@@ -164,10 +164,12 @@ def replay_outcomes(candidates: DataFrame, parents: DataFrame, routes: DataFrame
     c = candidates.withColumn("fincode", parked_fincode(F.col("row_payload")))
     known = parents.select(F.col(PARENT_KEY).alias("fincode")).distinct().withColumn("_p", F.lit(True))
     bad = payload_violations(candidates, routes, table_columns, exchanges).withColumn("_bad", F.lit(True))
-    j = c.join(known, "fincode", "left").join(bad, "reject_id", "left")
+    routed = routes.select("reject_id", F.lit(True).alias("_routed"))
+    j = (c.join(known, "fincode", "left").join(bad, "reject_id", "left")
+         .join(routed, "reject_id", "left"))
     outcome = (F.when(F.col("fincode").isNull(), F.lit(FAILED))
                .when(F.col("_p").isNull(), F.lit(PENDING))
-               .when(F.col("_bad").isNotNull(), F.lit(FAILED))
+               .when(F.col("_bad").isNotNull() | F.col("_routed").isNull(), F.lit(FAILED))
                .otherwise(F.lit(RESOLVED)))
     return j.select("reject_id", "fincode", outcome.alias("outcome"))
 

@@ -244,10 +244,11 @@ def project_to_schema(spark, tables_dir) -> DataFrame:
 
 
 def _board_dates(r: Responses) -> DataFrame:
+    """Board records carrying an effective-date field, with the delivery's winning key read."""
     recs = r.records_of("board").join(r.header_maps, "delivery_id")
     raw = conform.field_value("effect_date")
-    return (recs.where(F.array_contains(F.map_keys("names"), F.lit("effect_date")))
-            .select("delivery_id", "row_pos", raw.alias("raw")))
+    has_field = F.exists(F.map_keys("record"), lambda k: text.header_name(k) == "effect_date")
+    return recs.where(has_field).select("delivery_id", "row_pos", raw.alias("raw"))
 
 
 def epoch_date_decode(spark, tables_dir) -> DataFrame:
@@ -341,6 +342,15 @@ def payload_fingerprint_job(spark, tables_dir) -> DataFrame:
     return Responses(spark, tables_dir).fingerprints
 
 
+NULL_TOKEN_COLUMNS = ["compname", "industry", "house", "chairman", "mdir"]
+
+
+def null_token_clean(spark, tables_dir) -> DataFrame:
+    """Company text fields trimmed, with null and null-like tokens as empty text."""
+    c = Tables(spark, tables_dir).company_master
+    return c.select("fincode", *[text.null_token_clean(F.col(n)).alias(n) for n in NULL_TOKEN_COLUMNS])
+
+
 def run_key(spark, tables_dir) -> DataFrame:
     d = Tables(spark, tables_dir).deliveries
     dt_text = dates.date_text(F.col("requested_date"))
@@ -399,6 +409,13 @@ SELECT d.delivery_id, c.table_name, c.key_columns,
 FROM deliveries d LEFT JOIN feed_catalog c ON lower(d.feed_name) = lower(c.table_name)
 """
 
+NULL_TOKEN_CLEAN_SQL = """
+SELECT fincode, """ + ",\n  ".join(
+    f"CASE WHEN {c} IS NULL OR lower(trim({c})) IN ('<na>', 'nan', 'none') THEN '' ELSE trim({c}) END"
+    f" AS {c}" for c in NULL_TOKEN_COLUMNS) + """
+FROM company_master
+"""
+
 RAW_RETENTION_SQL = """
 SELECT * FROM raw_api_payloads WHERE received_at >= TIMESTAMP '2026-12-17 00:00:00'
 """

@@ -22,6 +22,7 @@ CASES = [
     (deliveries.delivery_scan, deliveries.DELIVERY_SCAN_SQL),
     (deliveries.feed_route, deliveries.FEED_ROUTE_SQL),
     (deliveries.raw_retention, deliveries.RAW_RETENTION_SQL),
+    (deliveries.null_token_clean, deliveries.NULL_TOKEN_CLEAN_SQL),
     (ledger.run_ledger, ledger.RUN_LEDGER_SQL),
     (ledger.daily_summary, ledger.DAILY_SUMMARY_SQL),
     (ledger.status_histogram, ledger.STATUS_HISTOGRAM_SQL),
