@@ -188,3 +188,10 @@ def run_alerts(events: DataFrame) -> DataFrame:
     return (fin.select(F.lit("run").alias("source"), F.col("event_id").alias("ref_id"),
                        title.alias("title"), message.alias("message"))
             .where(F.col("title").isNotNull()))
+
+
+def replace_summary_rows(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """The stored summary with the rows of ``fresh``'s dates replaced by ``fresh``."""
+    if stored is None:
+        return fresh
+    return stored.join(fresh.select("summary_date"), "summary_date", "left_anti").unionByName(fresh)

@@ -18,7 +18,8 @@ from feedkeeper.functions import dates, numbers, text
 from feedkeeper.functions.envelope import STATE_OK
 from feedkeeper.functions.fingerprint import payload_fingerprint
 from feedkeeper.operators import conform, validate
-from feedkeeper.session import materialize
+from feedkeeper.session import fresh_location, materialize
+from feedkeeper.sources.store import TableStore
 from feedkeeper.sources import responses
 from feedkeeper.sources.specs import alias_table, load_specs
 from feedkeeper.sources.tables import Tables
@@ -376,8 +377,27 @@ def raw_archive(spark, tables_dir) -> DataFrame:
 RETENTION_AS_OF = dt.datetime(2026, 12, 31)
 
 
-def raw_retention(spark, tables_dir) -> DataFrame:
-    return responses.raw_retention(Tables(spark, tables_dir).raw_api_payloads, RETENTION_AS_OF)
+def raw_retention(spark, tables_dir, as_of: dt.datetime = RETENTION_AS_OF,
+                  days: int = responses.RETENTION_DAYS, enabled: bool = True) -> DataFrame:
+    """The archive after retention, written as a new version; the drop count is logged.
+
+    The kept rows go to a fresh archive version partitioned by arrival date (so
+    later retention runs prune whole days), and one row with the number of
+    rows dropped is appended to the retention log.  Turned off, nothing is
+    dropped or written.
+    """
+    archive = Tables(spark, tables_dir).raw_api_payloads
+    kept = responses.raw_retention(archive, as_of, days, enabled)
+    if not enabled:
+        return kept
+    store = TableStore(spark, fresh_location(spark, "raw_retention"))
+    dropped = responses.retention_dropped(archive, as_of, days)
+    store.append("retention_runs", dropped.select(F.lit(as_of).cast("timestamp_ntz").alias("as_of"),
+                                                  F.lit(days).alias("days"), "rows_dropped"))
+    path = store.write_version("raw_api_payloads",
+                               kept.withColumn("received_date", F.to_date("received_at")),
+                               partition_by=["received_date"])
+    return spark.read.parquet(path).select(*archive.columns)
 
 
 # Reference SQL (DuckDB) for the jobs that need no JSON decoding.

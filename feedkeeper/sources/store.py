@@ -26,7 +26,8 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write_version(self, name: str, df: DataFrame, version: int | None = None) -> str:
+    def write_version(self, name: str, df: DataFrame, version: int | None = None,
+                      partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a version of ``name`` and record it; returns its folder.
 
         A given ``version`` (a micro-batch id) names the folder, so a replayed
@@ -35,7 +36,10 @@ class TableStore:
         if version is None:
             version = int(time.time() * 1000)
         path = f"{self.path(name)}/v{version:015d}"
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         pointer = self.spark.createDataFrame([(int(version), path)], "version bigint, path string")
         pointer.write.mode("append").parquet(f"{self.path(name)}/{POINTERS}")
         return path
