@@ -370,8 +370,19 @@ def archived(r: Responses) -> DataFrame:
     return responses.archive_rows(r.deliveries.join(keep, "delivery_id", "left_semi"))
 
 
-def raw_archive(spark, tables_dir) -> DataFrame:
-    return archived(Responses(spark, tables_dir))
+def raw_archive(spark, tables_dir, enabled: bool = True) -> DataFrame:
+    """Accepted payloads appended to the raw archive, partitioned by arrival date.
+
+    Turned off, nothing is written and no payload is returned.
+    """
+    rows = archived(Responses(spark, tables_dir))
+    if not enabled:
+        return rows.limit(0)
+    store = TableStore(spark, fresh_location(spark, "raw_archive"))
+    store.append("raw_api_payloads", rows.withColumn("received_date", F.to_date("received_at")),
+                 partition_by=["received_date"])
+    return (spark.read.parquet(store.path("raw_api_payloads"))
+            .select("delivery_id", "feed_name", "requested_date", "payload", "received_at"))
 
 
 RETENTION_AS_OF = dt.datetime(2026, 12, 31)

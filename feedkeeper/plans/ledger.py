@@ -60,8 +60,24 @@ def failure_streak(spark, tables_dir) -> DataFrame:
     return L.failure_streak(Tables(spark, tables_dir).run_attempts)
 
 
-def daily_summary(spark, tables_dir, first=SUMMARY_FIRST, last=SUMMARY_LAST) -> DataFrame:
-    return L.daily_summary(_ledger(spark, tables_dir), L.date_spine(spark, first, last))
+def daily_summary(spark, tables_dir, first=SUMMARY_FIRST, last=SUMMARY_LAST,
+                  store: TableStore | None = None) -> DataFrame:
+    """Per requested date in the range: done and failed runs and summed counters.
+
+    With a ``store`` the recomputed dates replace their rows in its stored
+    summary, written as a new version.
+    """
+    summary = L.daily_summary(_ledger(spark, tables_dir), L.date_spine(spark, first, last))
+    if store is None:
+        return summary
+    stored = store.read_latest("daily_summary", SUMMARY_DDL)
+    path = store.write_version("daily_summary", L.replace_summary_rows(stored, summary))
+    return spark.read.schema(SUMMARY_DDL).parquet(path)
+
+
+SUMMARY_DDL = ("summary_date date, feeds_success bigint, feeds_failed bigint, rows_received bigint, "
+               "rows_upserted bigint, rows_deleted bigint, rows_rejected bigint, "
+               "total_duration_seconds bigint")
 
 
 def summary_history(spark, tables_dir) -> DataFrame:

@@ -58,10 +58,24 @@ def upsert_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All price changes as one batch: split orphans, delete, then upsert."""
+    """All price changes as one batch: park orphans, delete, then upsert; every key's action.
+
+    Rejected rows (no company) are appended to the quarantine first; the
+    merged table is then written as one new version, so the batch applies
+    whole or not at all.  The result is read back from that version.
+    """
     t = Tables(spark, tables_dir)
-    return merge.cdc_merge(t.monthlyprice, _changes(spark, tables_dir), PRICE_KEY,
-                           PRICE_COLUMNS, BATCH_ORDER, parent_keys=t.company_master)
+    batch = _changes(spark, tables_dir)
+    store = TableStore(spark, fresh_location(spark, "cdc_merge"))
+    orphans = (merge.mark_parent(batch, t.company_master).where(~F.col("has_parent"))
+               .select("delivery_id", "row_pos", "feed_name", "requested_date", *PRICE_COLUMNS)
+               .distinct().drop("delivery_id", "row_pos").distinct())
+    entries = quarantine.new_entries(orphans, PRICE_COLUMNS, t.rejected_ingestion_rows)
+    store.append("rejected_ingestion_rows", queue_rows(entries))
+    merged = merge.cdc_merge(t.monthlyprice, batch, PRICE_KEY, PRICE_COLUMNS, BATCH_ORDER,
+                             parent_keys=t.company_master)
+    path = store.write_version("monthlyprice", merged)
+    return spark.read.schema(SCHEMAS["monthlyprice"] + ", action string").parquet(path)
 
 
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,20 +51,13 @@ class IngestStep:
         queue = self.queue(batch_id)
         p = queue_jobs.ReplayPass(self.spark, self.tables_dir, queue=queue,
                                   parents=parents if parents is not None else None)
-        resolved = p.resolved_rows()
         specs = self.job_specs()
-        names = [r["table_name"] for r in resolved.select("table_name").distinct().collect()]
-        for name in sorted(names):
-            spec = specs[name]
-            target = self.job.current(name)
-            if target is None:
-                target = self.spark.createDataFrame([], spec.ddl)
-            self.store.write_version(name, queue_jobs.replay_merge(target, resolved, spec),
-                                     version=batch_id)
-        at = dt.datetime.utcnow().replace(microsecond=0)
-        kept = Q.retry_bookkeeping(queue, p.outcomes, at)
-        state = queue.drop("retry_count", "resolved", "resolved_at", "last_retry_at").join(kept, "reject_id")
-        self.store.write_version(QUEUE_STATE, state.select(*queue.columns), version=batch_id)
+        current = {n: t for n in specs.tables if (t := self.job_current(n, specs)) is not None}
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        queue_jobs.run_replay_pass(p, self.store, at, version=batch_id, tables=current)
+
+    def job_current(self, name, specs):
+        return self.store.read_latest(name, specs[name].ddl)
 
     def job_specs(self):
         from feedkeeper.sources.specs import load_specs
