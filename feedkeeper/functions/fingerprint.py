@@ -28,3 +28,23 @@ def row_json(columns: list[str]) -> Column:
 def row_fingerprint(columns: list[str]) -> Column:
     """64-character hex SHA-256 over the given columns; null equals null."""
     return F.sha2(row_json(columns), 256)
+
+
+def flat_payload_hash(payload: Column) -> Column:
+    """Hex SHA-256 of a flat JSON object in canonical form, computed on the JVM.
+
+    Top-level keys are lower-cased (the first spelling of a key wins) and
+    sorted; values are compared as Spark's JSON reader renders them, which
+    keeps ``1`` apart from ``1.0`` and equates ``1e3`` with ``1000.0``.  Text
+    and numbers with the same rendering share a digest, which is harmless for
+    parked rows, whose columns each have one type.  Null when not a JSON object.
+    """
+    entries = F.map_entries(F.from_json(payload, "map<string,string>"))
+    lowered = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"),
+                                                      e["value"].alias("value")))
+    firsts = F.aggregate(
+        lowered, F.array().cast("array<struct<key:string,value:string>>"),
+        lambda acc, e: F.when(F.exists(acc, lambda p: p["key"] == e["key"]), acc)
+        .otherwise(F.concat(acc, F.array(e))))
+    canonical = F.to_json(F.array_sort(firsts), {"ignoreNullFields": "false"})
+    return F.when(entries.isNotNull(), F.sha2(canonical, 256))

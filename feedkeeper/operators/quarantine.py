@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import numbers, text
-from feedkeeper.functions.fingerprint import payload_fingerprint, row_json
+from feedkeeper.functions.fingerprint import flat_payload_hash, row_json
 from feedkeeper.sources.specs import INTEGER_TYPES
 
 MAX_RETRIES = 5
@@ -29,19 +29,19 @@ def upgrade_queue(queue: DataFrame) -> DataFrame:
 
     A null hash is filled from the payload in the one canonical form used for
     new entries (sorted keys, lower-case top-level names), so equal payload
-    objects get equal hashes whatever their key order or key case.
+    objects get equal hashes whatever their key order or key case; the
+    hash is computed on the JVM, with no Python in the plan.
     """
     return (queue
             .withColumn("retry_count", F.coalesce(F.col("retry_count"), F.lit(0)))
             .withColumn("resolved", F.coalesce(F.col("resolved"), F.lit(False)))
             .withColumn("payload_hash",
-                        F.coalesce(F.col("payload_hash"),
-                                   payload_fingerprint(F.col("row_payload"), fold_key_case=True))))
+                        F.coalesce(F.col("payload_hash"), flat_payload_hash(F.col("row_payload")))))
 
 
 def queued_hashes(queue: DataFrame) -> DataFrame:
     """(feed, date, hash) of every queued entry, by stored and by canonical hash."""
-    canonical = payload_fingerprint(F.col("row_payload"), fold_key_case=True)
+    canonical = flat_payload_hash(F.col("row_payload"))
     return (queue.select("feed_name", "requested_date",
                          F.explode(F.array_compact(F.array(F.col("payload_hash"), canonical)))
                          .alias("payload_hash"))
@@ -60,8 +60,7 @@ def new_entries(orphans: DataFrame, columns: list[str], queue: DataFrame,
     """
     entries = (orphans
                .withColumn("row_payload", row_json(columns))
-               .withColumn("payload_hash", payload_fingerprint(F.col("row_payload"),
-                                                               fold_key_case=True)))
+               .withColumn("payload_hash", flat_payload_hash(F.col("row_payload"))))
     known = queue if hashes_given else queued_hashes(queue)
     fresh = entries.join(known, ["feed_name", "requested_date", "payload_hash"],
                          "left_anti")
