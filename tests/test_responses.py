@@ -171,3 +171,19 @@ def test_repeats_skip_only_against_latest_good(spark, small):
                         (3, "Stockexchangemaster", 200, x), (4, "Stockexchangemaster", 200, x_reordered)])
     skipped = {r["delivery_id"]: r["skipped"] for r in D.skip_unchanged(spark, d).collect()}
     assert skipped == {1: False, 2: False, 3: False, 4: True}
+
+
+def test_repeats_across_days(spark, small):
+    x = env([{"STK_ID": 1, "STK_NAME": "a", "FLAG": "O"}])
+    y = env([{"STK_ID": 2, "STK_NAME": "b", "FLAG": "O"}])
+    bad = env([{"STK_ID": 3, "STK_NAME": "c", "FLAG": "Z"}])
+    day = dt.timedelta(days=1)
+    d = landing(small, [(1, "Stockexchangemaster", 200, x, T0),
+                        (2, "Stockexchangemaster", 200, bad, T0 + day),
+                        (3, "Stockexchangemaster", 200, x, T0 + 2 * day),
+                        (4, "Stockexchangemaster", 200, y, T0 + 2 * day + dt.timedelta(hours=1)),
+                        (5, "Stockexchangemaster", 200, bad, T0 + 3 * day),
+                        (6, "Stockexchangemaster", 200, y, T0 + 4 * day)])
+    skipped = {r["delivery_id"]: r["skipped"] for r in D.skip_unchanged(spark, d).collect()}
+    # An invalid delivery leaves the baseline; it carries over day boundaries.
+    assert skipped == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True}
