@@ -63,12 +63,19 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage; "
             "jobs persist tables and checkpoints there")
-    root = tempfile.mkdtemp(prefix="feedkeeper-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
+    if root is None:
+        # The setting is fixed once the session exists, so a local session
+        # without it gets one scratch folder for its lifetime.
+        root = tempfile.mkdtemp(prefix="feedkeeper-")
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, never used path below the work root, for one written version."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
