@@ -40,3 +40,8 @@ def coerce_timestamp(c: Column) -> Column:
 def date_text(c: Column) -> Column:
     """A date as ``ddMMyyyy`` text, the vendor's request format."""
     return F.date_format(c, "ddMMyyyy")
+
+
+def timestamp_literal(value) -> Column:
+    """A timestamp without zone from a Python datetime, independent of the session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

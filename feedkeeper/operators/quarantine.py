@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import numbers, text
+from feedkeeper.functions.dates import timestamp_literal
 from feedkeeper.functions.fingerprint import flat_payload_hash, row_json
 from feedkeeper.sources.specs import INTEGER_TYPES
 
@@ -175,7 +176,7 @@ def replay_outcomes(candidates: DataFrame, parents: DataFrame, routes: DataFrame
 
 def retry_bookkeeping(queue: DataFrame, outcomes: DataFrame, at: dt.datetime) -> DataFrame:
     """The queue after one pass at ``at``: resolved rows closed, other candidates +1 try."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = timestamp_literal(at)
     j = queue.join(outcomes.select("reject_id", "outcome"), "reject_id", "left")
     cand = F.col("outcome").isNotNull()
     res = F.col("outcome") == RESOLVED
@@ -206,7 +207,7 @@ def settle(queue: DataFrame, outcomes: DataFrame, first_pass: dt.datetime,
     in pass ``max_retries - retry_count``.  So the fixed point has a closed
     form and needs no loop of jobs.
     """
-    t0 = F.lit(first_pass).cast("timestamp_ntz")
+    t0 = timestamp_literal(first_pass)
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(pass_every.total_seconds()))
     j = queue.join(outcomes.select("reject_id", "outcome"), "reject_id", "left")
     cand, res = F.col("outcome").isNotNull(), F.col("outcome") == RESOLVED

@@ -429,7 +429,7 @@ def raw_retention(spark, tables_dir, as_of: dt.datetime = RETENTION_AS_OF,
         return kept
     store = TableStore(spark, fresh_location(spark, "raw_retention"))
     dropped = responses.retention_dropped(archive, as_of, days)
-    store.append("retention_runs", dropped.select(F.lit(as_of).cast("timestamp_ntz").alias("as_of"),
+    store.append("retention_runs", dropped.select(dates.timestamp_literal(as_of).alias("as_of"),
                                                   F.lit(days).alias("days"), "rows_dropped"))
     path = store.write_version("raw_api_payloads",
                                kept.withColumn("received_date", F.to_date("received_at")),

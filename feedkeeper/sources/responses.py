@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.dates import timestamp_literal
 from feedkeeper.functions.envelope import STATE_OK, decode_envelope, record_map
 
 RETENTION_DAYS = 14
@@ -100,11 +101,11 @@ def raw_retention(archive: DataFrame, as_of: dt.datetime, days: int = RETENTION_
     """Archive rows received at or after ``as_of - days``; all rows when turned off."""
     if not enabled:
         return archive
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    cutoff = timestamp_literal(as_of) - F.make_dt_interval(F.lit(days))
     return archive.where(F.col("received_at") >= cutoff)
 
 
 def retention_dropped(archive: DataFrame, as_of: dt.datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """One row: how many archive rows the retention window drops."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    cutoff = timestamp_literal(as_of) - F.make_dt_interval(F.lit(days))
     return archive.agg(F.count_if(F.col("received_at") < cutoff).alias("rows_dropped"))
