@@ -18,10 +18,9 @@ columns are ignored.
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,6 +40,7 @@ TOKENIZER = "word_bpe_49k.json"
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers before it starts afresh.
 KNOWN_WORDS = 700_000
+DOCUMENTS = "shard int, doc_id long, before long, ids binary"
 BLOCKS = ("shard int, before long, words binary, doc_ids array<long>, first_words array<long>, counts array<long>")
 
 
@@ -112,6 +112,8 @@ def _tokenizer(definition: str) -> Tokenizer:
 _known: dict[bytes, bytes] = {}
 #: Marks that may end a word; after a letter, the tokenizer always splits before them.
 CLOSING = b".,;:!?"
+#: A word of one id, put after each new word so that the ids of many can be cut apart.
+MARK = b"0"
 #: Texts split into words at a time, which bounds memory.
 TEXTS = 256
 
@@ -136,15 +138,18 @@ def _learn(words: set[bytes], tokenizer: Tokenizer) -> None:
     closed = {word: len(stem) for word in words if (stem := word.rstrip(CLOSING)) != word and stem[-1:].isalpha()}
     parts = {part for word, cut in closed.items() for part in (word[:cut], word[cut:])}
     new = [word for word in (words - closed.keys()) | parts if word not in _known]
-    groups = [new[at:at + 64] for at in range(0, len(new), 64)]
-    lines = [b" ".join(group).decode() for group in groups]
-    for group, line, found in zip(groups, lines, tokenizer.encode_batch(lines, add_special_tokens=False)):
-        ends = list(accumulate(len(word) + 1 for word in line.split(" ")))
-        ids, cuts = np.array(found.ids, "<u4").tobytes(), [0]
-        starts = [start for start, _ in found.offsets]
-        for end in ends:
-            cuts.append(bisect_left(starts, end, cuts[-1]))
-        _known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(group, cuts, cuts[1:]))
+    for marked in (False, True):
+        alone = [word for word in new if (MARK in word) == marked]
+        size = 1 if marked else 64
+        lines = [b"".join(word + b" " + MARK + b" " for word in alone[at:at + size]).decode() for at in range(0, len(alone), size)]
+        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        if marked:  # the mark's own id may occur inside these: only the last one is the mark
+            _known.update((word, np.array(codes.ids[:-1], "<u4").tobytes()) for word, codes in zip(alone, found))
+        elif alone:
+            ids = np.fromiter(chain.from_iterable(codes.ids for codes in found), "<u4")
+            ends = np.flatnonzero(ids == tokenizer.encode(MARK.decode(), add_special_tokens=False).ids[0])
+            ids, starts = ids.tobytes(), [0, *(ends + 1).tolist()]
+            _known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(alone, starts, ends.tolist()))
     _known.update((word, _known[word[:cut]] + _known[word[cut:]]) for word, cut in closed.items())
 
 
@@ -195,23 +200,31 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "ids": [ids[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())]})
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` as little-endian 32-bit numbers."""
-    blocks = spark.read.schema(BLOCKS).parquet(path)
+def _with_starts(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` with ``start``: their place in their own file after all earlier files."""
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = sizes.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0).cast("long")).alias("shard_start"))
-    rows = blocks.mapInPandas(_documents, "shard int, doc_id long, before long, ids binary")
-    return rows.join(starts, "shard").select("doc_id", (F.col("shard_start") + F.col("before")).alias("start"), "ids")
+    return rows.join(starts, "shard").withColumn("start", F.col("shard_start") + F.col("before"))
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's place, number of ids and checksum, read back from the written files."""
-    return encoded(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` as little-endian 32-bit numbers."""
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    return _with_starts(blocks.mapInPandas(_documents, DOCUMENTS), blocks).select("doc_id", "start", "ids")
 
 
 def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    path = fresh_location(docs.sparkSession, "token-files")
+    """Write ``docs`` to new token files and read back each document's place, number of ids and checksum."""
+    spark = docs.sparkSession
+    path = fresh_location(spark, "token-files")
     write_token_files(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
-    return read_token_files(docs.sparkSession, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    read = blocks.mapInPandas(_documents, DOCUMENTS).select(  # ids are reduced before rows move
+        "shard", "doc_id", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return _with_starts(read, blocks).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed document's place, number of ids and checksum, read back from the written files."""
+    return encoded(read_table(spark, tables_dir, "documents"))
