@@ -10,6 +10,7 @@ from feedkeeper.functions.text import blank_to_null
 # The forms of date text accepted besides vendor epoch dates.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 EPOCH_MARK = "/Date("
+LAST_EPOCH_MS = 9_223_372_036_854_775  # the last millisecond a timestamp can hold
 EPOCH_DIGITS = r"\(([0-9]+)\)"
 
 
@@ -19,12 +20,15 @@ def epoch_date_decode(c: Column) -> Column:
     Only a parenthesis directly around digits counts, so negative epochs and
     forms with an offset (``/Date(ms+0530)/``) stay undecoded.  The value is
     added to the epoch as an interval, so the session time zone plays no part.
+    Values beyond the last timestamp decode to null.
     """
-    digits = F.regexp_extract(c, EPOCH_DIGITS, 1)
-    ok = c.contains(EPOCH_MARK) & (F.length(digits) > 0) & (F.length(digits) <= 15)
-    seconds = digits.try_cast("decimal(18,0)") / F.lit(1000)
-    return F.when(ok, F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-                  + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+    digits = F.regexp_replace(F.regexp_extract(c, EPOCH_DIGITS, 1), "^0+(?=.)", "")
+    millis = F.when(F.length(digits) <= len(str(LAST_EPOCH_MS)), digits.try_cast("bigint"))
+    days = F.floor(millis / F.lit(86_400_000)).cast("int")
+    seconds = (millis % F.lit(86_400_000)).cast("decimal(18,0)") / F.lit(1000)
+    return F.when(c.contains(EPOCH_MARK) & (millis <= LAST_EPOCH_MS),
+                  F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+                  + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds))
 
 
 def iso_timestamp(c: Column) -> Column:

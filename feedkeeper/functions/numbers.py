@@ -12,27 +12,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-INT_MIN, INT_MAX = -2147483648, 2147483647
+PARTS = r"^([+-]?)0*([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+#: An exponent beyond this decides by its sign alone.
+FAR = 1_000_000_000
+INTEGER_DIGITS = 19
 
 
 def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_TEXT)
 
 
-def _as_decimal(c: Column) -> Column:
-    return F.when(is_decimal_text(c), c.try_cast("decimal(38,10)"))
+def _part(c: Column, k: int) -> Column:
+    return F.regexp_extract(c, PARTS, k)
+
+
+def _digits(c: Column) -> Column:
+    """The digits from the first to the last that is not zero; empty for zero."""
+    return F.regexp_replace(F.concat(_part(c, 2), _part(c, 3)), "^0+|0+$", "")
+
+
+def _zeros_after(c: Column) -> Column:
+    """How many zeros follow the digits in full notation; negative when some are a fraction."""
+    written = F.concat(_part(c, 2), _part(c, 3))
+    trailing = F.length(written) - F.length(F.regexp_replace(written, "0+$", ""))
+    power = _part(c, 4)
+    exponent = F.when(power == "", F.lit(0).cast("bigint")).otherwise(F.coalesce(
+        power.try_cast("int").cast("bigint"), F.when(power.startswith("-"), -FAR).otherwise(FAR).cast("bigint")))
+    return exponent - F.length(_part(c, 3)) + trailing
+
+
+def _is_whole(c: Column) -> Column:
+    """Whether decimal text is a whole number, decided on its digits and exponent, however many."""
+    return is_decimal_text(c) & ((_digits(c) == "") | (_zeros_after(c) >= 0))
 
 
 def is_fraction(c: Column) -> Column:
     """True when the text is a number that is not whole (``12.5``); false otherwise."""
-    d = _as_decimal(c)
-    return F.coalesce(d != F.floor(d), F.lit(False))
+    return F.coalesce(is_decimal_text(c) & ~_is_whole(c), F.lit(False))
 
 
 def to_integer(c: Column, type_name: str = "bigint") -> Column:
-    """Whole numbers (``12``, ``12.0``, ``1e3``) as integers; fractions and junk as null."""
-    d = _as_decimal(c)
-    return F.when(d == F.floor(d), d.try_cast(type_name))
+    """Whole numbers (``12``, ``12.0``, ``1e3``) as integers; fractions, junk and overflows as null."""
+    zeros = F.least(_zeros_after(c), F.lit(INTEGER_DIGITS + 1)).cast("int")
+    text = F.when(_digits(c) == "", F.lit("0")).otherwise(
+        F.concat(F.regexp_replace(_part(c, 1), "[+]", ""), _digits(c), F.repeat(F.lit("0"), zeros)))
+    return F.when(_is_whole(c), text.try_cast(type_name))
 
 
 def to_double(c: Column) -> Column:
@@ -42,5 +66,4 @@ def to_double(c: Column) -> Column:
 
 def int_out_of_range(c: Column) -> Column:
     """True when a whole number lies outside the 32-bit integer range."""
-    d = _as_decimal(c)
-    return F.coalesce((d == F.floor(d)) & ((d < INT_MIN) | (d > INT_MAX)), F.lit(False))
+    return F.coalesce(_is_whole(c) & to_integer(c, "int").isNull(), F.lit(False))

@@ -220,6 +220,11 @@ def monthly_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["monthlyprice"]).parquet(path)
 
 
+def _contents(table: DataFrame) -> tuple:
+    """Rows and a digest of a keyed table's contents, whatever their order."""
+    return tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*PRICE_COLUMNS))).first())
+
+
 def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persist the loaded price table as a new version and return it as read back.
 
@@ -227,12 +232,11 @@ def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     then returned as it is.
     """
     load = PriceLoad(spark, tables_dir)
-    changed = load.counts().agg(F.sum(F.col("rows_upserted") + F.col("rows_deleted"))
-                                .alias("n")).first()["n"] or 0
-    if changed == 0:
+    final = materialize(load.final())
+    if _contents(final) == _contents(load.target):
         return load.target
     store = TableStore(spark, fresh_location(spark, "table_sink"))
-    path = store.write_version("monthlyprice", load.final())
+    path = store.write_version("monthlyprice", final)
     return spark.read.schema(SCHEMAS["monthlyprice"]).parquet(path)
 
 

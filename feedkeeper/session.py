@@ -90,3 +90,14 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the driver found it.
+
+    For functions that keep state between tasks, which they lose when shipped by value.
+    """
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(p for p in (home, *paths) if p)

@@ -30,17 +30,19 @@ class TableStore:
                       partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a version of ``name`` and record it; returns its folder.
 
-        A given ``version`` (a micro-batch id) names the folder, so a replayed
-        batch rewrites its own version and never the one it reads from.
+        Every write has a folder of its own, so a version written again (a
+        replayed micro-batch) never touches the files that are being read; the
+        last folder written counts.
         """
         if version is None:
             version = int(time.time() * 1000)
-        path = f"{self.path(name)}/v{version:015d}"
-        writer = df.write.mode("overwrite")
+        path = f"{self.path(name)}/v{version:015d}-{self.run_id()}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        pointer = self.spark.createDataFrame([(int(version), path)], "version bigint, path string")
+        pointer = self.spark.createDataFrame([(int(version), time.time_ns(), path)],
+                                             "version bigint, written bigint, path string")
         pointer.write.mode("append").parquet(f"{self.path(name)}/{POINTERS}")
         return path
 
@@ -52,7 +54,7 @@ class TableStore:
             return None
         if before is not None:
             p = p.where(F.col("version") < before)
-        row = p.orderBy(F.col("version").desc()).select("path").first()
+        row = p.orderBy(F.col("version").desc(), F.col("written").desc()).select("path").first()
         return row["path"] if row else None
 
     def read_latest(self, name: str, schema: str, before: int | None = None) -> DataFrame | None:

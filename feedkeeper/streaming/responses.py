@@ -26,7 +26,7 @@ from feedkeeper.sources.tables import SCHEMAS, Tables, read_stream
 QUEUE_STATE = "queue_state"
 
 
-class IngestStep:
+class ResponseStep:
     def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore,
                  replay: bool = True):
         self.spark = spark
@@ -51,22 +51,13 @@ class IngestStep:
         queue = self.queue(batch_id)
         p = queue_jobs.ReplayPass(self.spark, self.tables_dir, queue=queue,
                                   parents=parents if parents is not None else None)
-        specs = self.job_specs()
-        current = {n: t for n in specs.tables if (t := self.job_current(n, specs)) is not None}
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        queue_jobs.run_replay_pass(p, self.store, at, version=batch_id, tables=current)
+        queue_jobs.run_replay_pass(p, self.store, at, version=batch_id)
 
-    def job_current(self, name, specs):
-        return self.store.read_latest(name, specs[name].ddl)
 
-    def job_specs(self):
-        from feedkeeper.sources.specs import load_specs
-        return load_specs(self.t.feed_catalog, self.t.feed_columns)
-
-
-def run_ingest_stream(spark: SparkSession, tables_dir: str, store: TableStore, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> IngestStep:
-    step = IngestStep(spark, tables_dir, store)
+def run_response_stream(spark: SparkSession, tables_dir: str, store: TableStore, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> ResponseStep:
+    step = ResponseStep(spark, tables_dir, store)
     responses = read_stream(spark, tables_dir, "deliveries", max_files_per_trigger)
     q = (responses.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -74,10 +65,10 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, store: TableStore, c
     return step
 
 
-def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def response_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed response as a stream; the finish events it recorded."""
-    root = fresh_location(spark, "ingest_stream")
+    root = fresh_location(spark, "response_stream")
     store = TableStore(spark, root)
-    run_ingest_stream(spark, tables_dir, store, f"{root}/checkpoint")
+    run_response_stream(spark, tables_dir, store, f"{root}/checkpoint")
     return (store.read("run_attempts", SCHEMAS["run_attempts"])
             .where(F.col("event") == "finish"))
