@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table
+from feedkeeper.session import share_library
 
 #: Texts per bucket, on average.
 BUCKET_TEXTS = 4000
@@ -150,6 +151,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def scored(docs: DataFrame, held_out: Column, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """Scores of all rows under a model of those that are not ``held_out``."""
+    share_library(docs.sparkSession)
     buckets = max(1, -(-docs.count() // bucket_texts))
     texts = docs.select(
         docs["doc_id"].alias("doc_id"), filled(docs["text"]).alias("text"), held_out.alias("held_out"),

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table
+from feedkeeper.session import share_library
 
 #: Elements that are never part of an article.
 SKIPPED = frozenset("script style noscript template svg iframe object canvas audio video nav aside form button select "
@@ -196,6 +197,7 @@ def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def host_paths(pages: DataFrame) -> DataFrame:
     """``host`` and its winning ``path``: the one with the highest total score, then the first by name."""
+    share_library(pages.sparkSession)
     votes = pages.select(host(pages["url"]).alias("host"), filled(pages["html"]).alias("html")).mapInPandas(
         _votes, "host string, path string, score double")
     return (votes.groupBy("host", "path").agg(F.sum("score").alias("score"))

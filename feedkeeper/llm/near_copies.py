@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm.components import connected
 from feedkeeper.llm.text import read_table
-from feedkeeper.session import materialize
+from feedkeeper.session import materialize, share_library
 
 SHINGLE = 4
 DISTANCE = 4
@@ -54,6 +54,7 @@ def fingerprint(text: str | None, length: int = SHINGLE) -> int:
 
 def fingerprints(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every row."""
+    share_library(docs.sparkSession)
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, length) for text in texts], dtype="int64")

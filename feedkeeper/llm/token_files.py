@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedkeeper.llm.text import filled, read_table
-from feedkeeper.session import fresh_location
+from feedkeeper.session import fresh_location, share_library
 
 #: Ids per word and their width in bits, by selector.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
@@ -183,6 +183,7 @@ def _blocks(batches: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.Dat
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     """Encode every text of ``docs`` and write the packed ids to ``path`` by ascending id."""
+    share_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     rows = docs.select(docs["doc_id"].alias("doc_id"), filled(docs["text"]).alias("text"))
@@ -210,6 +211,7 @@ def _with_starts(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` as little-endian 32-bit numbers."""
+    share_library(spark)
     blocks = spark.read.schema(BLOCKS).parquet(path)
     return _with_starts(blocks.mapInPandas(_documents, DOCUMENTS), blocks).select("doc_id", "start", "ids")
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table
-from feedkeeper.session import fresh_location
+from feedkeeper.session import fresh_location, share_library
 
 MIN_REPEAT = 100
 RECORD_END = "\r\n\r\n"
@@ -130,6 +130,7 @@ def normalise(spark: SparkSession, source: str, path: str) -> None:
     member per record, and ``offsets``, its index: offset and length of each member, each
     entry followed by a zero byte.
     """
+    share_library(spark)
     streams = spark.read.format("binaryFile").load(source).select("path", "content")
     rows = streams.mapInPandas(_members, "archive string, part string, place long, value binary")
     (rows.sortWithinPartitions("archive", "part", "place").select("archive", "part", F.col("value").cast("string").alias("value"))
@@ -157,6 +158,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of normalised archives, each fetched by its offset in the index."""
+    share_library(spark)
     def part(name: str) -> DataFrame:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         return files.where(F.col("path").contains(f"/part={name}/")).select(
