@@ -128,7 +128,7 @@ def encode(texts: Sequence[str], definition: str) -> Iterator[bytes]:
         split = [text.encode().lower().split() for text in texts[at:at + TEXTS]]
         if len(_known) > KNOWN_WORDS:
             _known.clear()
-        _learn({word for words in split for word in words if word not in _known}, _tokenizer(definition))
+        _learn(set().union(*split).difference(_known), _tokenizer(definition))
         for words in split:
             yield b"".join(map(_known.__getitem__, words))
 
