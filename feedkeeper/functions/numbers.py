@@ -8,6 +8,8 @@ becomes null rather than failing the job, since ANSI casts would raise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_TEXT)
 
 
+def _bound(c: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``c``, worked out once.
+
+    Wide tables repeat these expressions for every column; bound like this they add little
+    to the code that Spark generates, which has a size limit.
+    """
+    return F.get(F.transform(F.array(c), body), F.lit(0))
+
+
 def _part(c: Column, k: int) -> Column:
     return F.regexp_extract(c, PARTS, k)
 
@@ -48,15 +59,17 @@ def _is_whole(c: Column) -> Column:
 
 def is_fraction(c: Column) -> Column:
     """True when the text is a number that is not whole (``12.5``); false otherwise."""
-    return F.coalesce(is_decimal_text(c) & ~_is_whole(c), F.lit(False))
+    return _bound(c, lambda v: F.coalesce(is_decimal_text(v) & ~_is_whole(v), F.lit(False)))
 
 
 def to_integer(c: Column, type_name: str = "bigint") -> Column:
     """Whole numbers (``12``, ``12.0``, ``1e3``) as integers; fractions, junk and overflows as null."""
-    zeros = F.least(_zeros_after(c), F.lit(INTEGER_DIGITS + 1)).cast("int")
-    text = F.when(_digits(c) == "", F.lit("0")).otherwise(
-        F.concat(F.regexp_replace(_part(c, 1), "[+]", ""), _digits(c), F.repeat(F.lit("0"), zeros)))
-    return F.when(_is_whole(c), text.try_cast(type_name))
+    def whole(v: Column) -> Column:
+        zeros = F.least(_zeros_after(v), F.lit(INTEGER_DIGITS + 1)).cast("int")
+        text = F.when(_digits(v) == "", F.lit("0")).otherwise(
+            F.concat(F.regexp_replace(_part(v, 1), "[+]", ""), _digits(v), F.repeat(F.lit("0"), zeros)))
+        return F.when(_is_whole(v), text.try_cast(type_name))
+    return _bound(c, whole)
 
 
 def to_double(c: Column) -> Column:
@@ -66,4 +79,4 @@ def to_double(c: Column) -> Column:
 
 def int_out_of_range(c: Column) -> Column:
     """True when a whole number lies outside the 32-bit integer range."""
-    return F.coalesce(_is_whole(c) & to_integer(c, "int").isNull(), F.lit(False))
+    return _bound(c, lambda v: F.coalesce(_is_whole(v) & to_integer(v, "int").isNull(), F.lit(False)))
