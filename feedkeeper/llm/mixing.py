@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table, split_words
-from feedkeeper.session import materialize
+from feedkeeper.session import fresh_location, materialize
 
 #: Weights of siblings; labels that are not listed count 1.
 WEIGHTS: dict[str, dict[str, float]] = {"lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
@@ -81,6 +81,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[str, Map
     return leaves.join(parents, path).select(*levels, "tokens", "budget")
 
 
+def _stored(leaves: DataFrame) -> DataFrame:
+    """``leaves`` written and read again: the planner then knows their size, and documents stay where they are."""
+    path = fresh_location(leaves.sparkSession, "source-mix")
+    leaves.write.parquet(path)
+    return leaves.sparkSession.read.parquet(path)
+
+
 def plan_mix(docs: DataFrame, tree: Mapping[str, Column], doc_id: str = "doc_id", text: str = "text",
              weights: Mapping[str, Mapping[str, float]] = WEIGHTS, budget: float | None = None,
              epochs: int = EPOCHS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -90,9 +97,9 @@ def plan_mix(docs: DataFrame, tree: Mapping[str, Column], doc_id: str = "doc_id"
         docs[doc_id].alias("doc_id"), *[column.alias(level) for level, column in tree.items()],
         F.size(split_words(docs[text])).cast("long").alias("n_tokens")))
     leaves = leaf_budgets(thin.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens")), levels, weights, budget, epochs)
-    leaves = materialize(leaves.withColumn("whole", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens")))
+    leaves = _stored(leaves.withColumn("whole", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens")))
                                            .otherwise(F.lit(0)).cast("int"))
-                         .withColumn("rest", F.floor(F.col("budget") - F.col("whole") * F.col("tokens")).cast("long")))
+                     .withColumn("rest", F.floor(F.col("budget") - F.col("whole") * F.col("tokens")).cast("long")))
     ordered = thin.join(leaves, levels).withColumns(_place(seed))
     sums = ordered.groupBy(*levels, "rest", "range").agg(F.sum("n_tokens").alias("tokens"))
     so_far = F.sum("tokens").over(Window.partitionBy(*levels).orderBy("range"))
@@ -103,8 +110,8 @@ def plan_mix(docs: DataFrame, tree: Mapping[str, Column], doc_id: str = "doc_id"
     last = ordered.join(ends, [*levels, "range"])
     fits = F.sum("n_tokens").over(Window.partitionBy(*levels).orderBy("place", "doc_id")) <= F.col("room")
     cuts = last.withColumn("fits", fits).where("fits").groupBy(*levels).agg(F.max(F.struct("place", "doc_id")).alias("cut"))
-    return thin, (leaves.join(ends, levels, "left").join(cuts, levels, "left")
-                  .select(*levels, "whole", F.col("range").alias("end_range"), "cut"))
+    return thin, _stored(leaves.join(ends, levels, "left").join(cuts, levels, "left")
+                         .select(*levels, "whole", F.col("range").alias("end_range"), "cut"))
 
 
 def _place(seed: int) -> dict[str, Column]:
