@@ -40,6 +40,9 @@ SCHEMAS: dict[str, str] = {
     "deliveries": ("delivery_id bigint, feed_name string, requested_date date, "
                    "execution_context string, execution_window string, http_status int, "
                    "body string, received_at timestamp_ntz"),
+    "feed_responses": ("delivery_id bigint, feed_name string, requested_date date, "
+                       "execution_context string, execution_window string, http_status int, "
+                       "body string, received_at timestamp_ntz"),
     "rejected_ingestion_rows": (
         "reject_id bigint, feed_name string, requested_date date, reason string, "
         "row_payload string, created_at timestamp_ntz, retry_count int, resolved boolean, "
