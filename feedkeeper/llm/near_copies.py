@@ -118,6 +118,16 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of each group only; rows without an id stay."""
+    """``docs`` with the first document of each group only; rows without an id stay.
+
+    Of rows that repeat both id and text, one stays.
+    """
     copies = grouped(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    single = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    repeated = materialize(docs.select(docs["doc_id"].alias("repeated_id")).where("repeated_id is not null")
+                           .groupBy("repeated_id").agg(F.count("*").alias("n")).where("n > 1").select("repeated_id"))
+    if repeated.isEmpty():
+        return single
+    again = docs["doc_id"] == repeated["repeated_id"]
+    return single.join(repeated, again, "left_anti").unionAll(
+        single.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
