@@ -8,6 +8,8 @@ the session's work folder.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,21 +117,27 @@ def row_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class PriceLoad:
-    """The ordered load of every landed price delivery, as lazy DataFrames."""
+    """The ordered load of price deliveries, as lazy DataFrames.
+
+    By default it takes every landed delivery and starts from the landed tables.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, rows: DataFrame | None = None,
+                 target: DataFrame | None = None, parents: DataFrame | None = None):
         t = Tables(spark, tables_dir)
         self.tables = t
-        self.target = t.monthlyprice
+        self.target = t.monthlyprice if target is None else target
+        parents = t.company_master if parents is None else parents
         # Copies of a landed row need no collapsing for the per-key events
         # (winner and delete marker ignore repeats); counts use the thin
         # per-row marks, where copies collapse.
-        self.rows = t.price_changes
-        self.verdicts = materialize(ordered_load.delivery_verdicts(self.rows, PRICES,
-                                                                   t.company_master))
-        self.admitted = ordered_load.admitted_rows(self.rows, self.verdicts, t.company_master,
-                                                   PRICES)
-        self.events = materialize(ordered_load.delivery_key_events(self.admitted, PRICES))
+        self.rows = t.price_changes if rows is None else rows
+        self.verdicts = materialize(ordered_load.delivery_verdicts(self.rows, PRICES, parents))
+        self.admitted = ordered_load.admitted_rows(self.rows, self.verdicts, parents, PRICES)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return materialize(ordered_load.delivery_key_events(self.admitted, PRICES))
 
     def final(self) -> DataFrame:
         return ordered_load.final_table(self.target, self.events, PRICES)
@@ -140,14 +148,15 @@ class PriceLoad:
     def orphans(self) -> DataFrame:
         return ordered_load.orphan_groups(self.admitted, PRICES)
 
-    def ledger_rows(self) -> DataFrame:
-        """One finish event per delivery for the run ledger."""
+    def ledger_rows(self, context: str = "manual") -> DataFrame:
+        """One finish event per delivery; the delivery names the window, so each has a ledger row of its own."""
         firsts = (self.rows.select("delivery_id", "feed_name", "requested_date", "received_at")
                   .distinct())
         c = self.counts().join(firsts, "delivery_id")
         return c.select(
             F.col("delivery_id").alias("event_id"), "feed_name", "requested_date",
-            F.lit("manual").alias("execution_context"), F.lit("daily").alias("execution_window"),
+            F.lit(context).alias("execution_context"),
+            F.concat(F.lit("delivery_"), F.col("delivery_id").cast("string")).alias("execution_window"),
             F.lit("finish").alias("event"),
             F.when(F.col("applied"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
             F.lit(200).alias("http_status"), "rows_received", "rows_upserted", "rows_deleted",
@@ -195,28 +204,28 @@ def price_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PriceLoad(spark, tables_dir).counts()
 
 
-def persist_price_load(spark: SparkSession, tables_dir: str, store: TableStore) -> str:
-    """Run the ordered load and persist it: quarantine, then table, then ledger.
+def persist_price_load(load: PriceLoad, store: TableStore, version: int | None = None,
+                       context: str = "manual") -> str:
+    """Persist an ordered load: quarantine, then table, then ledger.
 
     The order makes a crash safe to rerun: a rerun computes the same table and
     queues no entry twice.  Returns the folder of the new table version.
     """
-    load = PriceLoad(spark, tables_dir)
     queue = load.tables.rejected_ingestion_rows.unionByName(
         store.read("rejected_ingestion_rows", SCHEMAS["rejected_ingestion_rows"]),
         allowMissingColumns=True)
     entries = quarantine.new_entries(load.orphans().drop("rows_rejected", "reason"),
                                      PRICE_COLUMNS, queue)
     store.append("rejected_ingestion_rows", queue_rows(entries))
-    path = store.write_version("monthlyprice", load.final())
-    store.append("run_attempts", load.ledger_rows())
+    path = store.write_version("monthlyprice", load.final(), version=version)
+    store.append("run_attempts", load.ledger_rows(context))
     return path
 
 
 def monthly_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every landed price delivery in arrival order; the final table, read back."""
     store = TableStore(spark, fresh_location(spark, "monthly_price_load"))
-    path = persist_price_load(spark, tables_dir, store)
+    path = persist_price_load(PriceLoad(spark, tables_dir), store)
     return spark.read.schema(SCHEMAS["monthlyprice"]).parquet(path)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedkeeper.operators import ledger
+from feedkeeper.plans import pipeline
 from feedkeeper.plans.pipeline import FeedLoadJob
 from feedkeeper.sources.store import TableStore
 from feedkeeper.sources.tables import SCHEMAS, Tables
@@ -52,3 +53,41 @@ def test_a_version_written_again_keeps_what_is_being_read(spark, tmp_path):
     store.write_version("t", reading.where("id > 0"), version=1)
     assert (reading.count(), store.read_latest("t", "id bigint").count()) == (3, 2)
     assert store.latest("t", before=1) is None
+
+
+def test_a_listing_arrives_with_its_new_exchange(spark, small, tmp_path):
+    company = Tables(spark, small).company_master.where("fincode > 0").first().fincode
+    body = lambda *records: json.dumps({"Table": list(records)})
+    made_up = [(1, "Complistings", body({"Fincode": company, "Stk_id": 9100, "Flag": "A"})),
+               (2, "Stockexchangemaster", body({"Stk_id": 9100, "Stk_name": "New", "Flag": "A"})),
+               (3, "Complistings", body({"Fincode": company, "Stk_id": 9999, "Flag": "A"}))]
+    at = dt.datetime(2026, 12, 5, 9)
+    batch = spark.createDataFrame([(910000 + i, feed, at.date(), "manual", f"results_{9 + i:02}", 200, text, at + dt.timedelta(minutes=i))
+                                   for i, feed, text in made_up], SCHEMAS["deliveries"])
+    job = FeedLoadJob(spark, small, TableStore(spark, str(tmp_path)))
+    got = {r.execution_window: (r.status, r.rows_upserted) for r in job.run(batch, version=1).collect()}
+    assert got == {"results_10": ("SUCCESS", 1), "results_11": ("SUCCESS", 1), "results_12": ("FAILED", 0)}
+    assert [tuple(r) for r in job.current("complistings").collect()] == [(company, 9100, "A")]
+
+
+def test_backfill_parks_prices_and_records_failed_days(spark, small, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    day = dt.date(2026, 12, 20)
+    prices = Tables(spark, small).price_changes
+    row = prices.where("flag = 'A' and month is not null and year is not null").first().asDict()
+    made_up = [{**row, "delivery_id": 1, "row_pos": k, "requested_date": day, "fincode": code}
+               for k, code in enumerate((Tables(spark, small).company_master.first().fincode, 99_999_999))]
+    changes = spark.createDataFrame([tuple(r[c] for c in prices.columns) for r in made_up], prices.schema)
+    job = FeedLoadJob(spark, small, store, context="backfill")
+    pipeline.load_prices(job, changes, version=1)
+    parked = store.read("rejected_ingestion_rows", SCHEMAS["rejected_ingestion_rows"]).collect()
+    assert [json.loads(r.row_payload)["fincode"] for r in parked] == [99_999_999]
+    events = store.read("run_attempts", SCHEMAS["run_attempts"]).collect()
+    assert [(r.status, r.rows_received, r.rows_rejected) for r in events] == [("SUCCESS", 2, 1)]
+
+    def broken(*_):
+        raise ValueError("no space left")
+    monkeypatch.setattr(FeedLoadJob, "run", broken)
+    failed = pipeline.backfill(spark, small, day, 2, TableStore(spark, str(tmp_path / "second"))).collect()
+    assert sorted((r.requested_date, r.status, r.error_message) for r in failed) == [
+        (day - dt.timedelta(days=1), "FAILED", "no space left"), (day, "FAILED", "no space left")]
