@@ -53,7 +53,9 @@ TOP_WORDS = frozenset("header masthead topbar".split())
 CONTENT_WORDS = frozenset("article content main post entry story body text".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S)
-MARKS = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: One attribute: its name, then its value, which is skipped as a whole.
+ATTRIBUTE = re.compile(r"""([^\s/=>"']+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>"']*)))?""")
+MARKS = frozenset(("class", "id", "role", "hidden"))
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 
 
@@ -71,13 +73,17 @@ class _Open(NamedTuple):
 
 
 def _marks(attributes: str) -> dict[str, str]:
-    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in MARKS.finditer(attributes)} if attributes.strip() else {}
+    if not attributes.strip():
+        return {}
+    return {name: m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes) if (name := m[1].lower()) in MARKS}
 
 
 def _is_aside(tag: str, marks: dict[str, str], in_article: bool) -> bool:
+    if tag in ("html", "body"):
+        return False
     if tag in SKIPPED or "hidden" in marks or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", "main") or not marks:
+    if tag == "main" or not marks:
         return False
     words = {part.lower() for name in marks.values() for part in NAME_PART.findall(name)}
     return bool(words & ASIDE_WORDS) or (not in_article and bool(words & TOP_WORDS))

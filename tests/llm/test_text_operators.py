@@ -210,6 +210,14 @@ def test_main_text(spark):
     assert got == {1: article, 2: article, 3: "", 4: "plain < text", 5: "Other layout"}
 
 
+@pytest.mark.parametrize("attributes", ['style="overflow: hidden"', "title='The hidden cost'", "data-x = 'a' alt=\"a class='ad' b\"",
+                                        "aria-hidden=false", "href=/a/hidden", 'title="never closed hidden'])
+def test_only_an_attribute_of_that_name_hides(attributes):
+    shown = [b.text for b in main_text.blocks(f"<body {attributes}><div {attributes}><p>Story</p></div></body>")]
+    assert shown == ["Story"]
+    assert not main_text.blocks("<body><p class=x HIDDEN>Story</p></body>")
+
+
 def test_secret_findings(spark):
     """Credentials and numbers here are made up."""
     rng = random.Random(2)
