@@ -5,7 +5,8 @@ hold; a container's path is made of its tags and classes with digits generalised
 same place has the same path on every page.  Spark adds up the scores per host and path,
 and each page is extracted again from the host's winning path.  A page that lacks that
 path uses its own best one.  Menus, headers, footers, side bars, notices, adverts, forms,
-scripts, styles and reader comments never count and are never returned.
+scripts, styles and reader comments never count and are never returned, but a container
+that looks like one of them and holds most of the page's text is a wrapper of the article.
 
 Defined results: a null or empty page has an empty text; pages without a usable address
 vote as one host; broken markup is read as far as it goes; repeated rows are extracted
@@ -18,6 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
@@ -27,9 +29,10 @@ from pyspark.sql import functions as F
 from feedkeeper.llm.text import filled, read_table
 from feedkeeper.session import share_library
 
-#: Elements that are never part of an article.
-SKIPPED = frozenset("script style noscript template svg iframe object canvas audio video nav aside form button select "
-                    "textarea menu dialog head title footer".split())
+#: Elements whose content is never text of an article.
+SKIPPED = frozenset("script style noscript template svg iframe object canvas audio video button select textarea head title".split())
+#: Elements beside an article; some pages wrap all they have in one.
+BESIDE = frozenset("nav aside form menu dialog footer".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,6 +53,15 @@ ASIDE_WORDS = frozenset("ad ads adv advert adverts advertisement advertising ban
                         "recommendations pagination pager login search toolbar complementary contentinfo".split())
 #: The same, outside an article only; inside one they hold its headline.
 TOP_WORDS = frozenset("header masthead topbar".split())
+#: Words for what can be longer than a short article on the same page.
+LONG_WORDS = frozenset("cookie cookies consent gdpr comment comments disqus reply replies respond sidebar sidebars footer "
+                       "copyright complementary contentinfo".split())
+#: What follows one of these in a name tells what the page has, not what the element is.
+STATE_WORDS = frozenset("has with without no".split())
+#: Words that add nothing to a name: a section "related-posts" is an aside, "related-work" is a chapter.
+PLAIN_WORDS = frozenset("section area box block wrapper container list form posts articles buttons links bar".split())
+#: Elements whose id is a place to link to, often made of the heading's words.
+ANCHORS = INLINE | LEAVES - frozenset(("ul", "ol", "li"))
 CONTENT_WORDS = frozenset("article content main post entry story body text".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S)
@@ -69,7 +81,15 @@ class _Open(NamedTuple):
     tag: str
     path: str
     skipped: bool
+    in_main: bool
     in_article: bool
+    aside: int
+
+
+class _Aside(NamedTuple):
+    """A container that looks like no part of the article, and the number of the one around it."""
+    around: int
+    is_long: bool
 
 
 def _marks(attributes: str) -> dict[str, str]:
@@ -78,15 +98,41 @@ def _marks(attributes: str) -> dict[str, str]:
     return {name: m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes) if (name := m[1].lower()) in MARKS}
 
 
-def _is_aside(tag: str, marks: dict[str, str], in_article: bool) -> bool:
-    if tag in ("html", "body"):
-        return False
-    if tag in SKIPPED or "hidden" in marks or (tag == "header" and not in_article):
-        return True
-    if tag == "main" or not marks:
-        return False
-    words = {part.lower() for name in marks.values() for part in NAME_PART.findall(name)}
-    return bool(words & ASIDE_WORDS) or (not in_article and bool(words & TOP_WORDS))
+def _words(name: str) -> set[str]:
+    return set(takewhile(lambda word: word not in STATE_WORDS, (part.lower() for part in NAME_PART.findall(name))))
+
+
+def _aside_words(tag: str, marks: dict[str, str], above: _Open) -> set[str]:
+    """The words by which an element's names mark it as no part of an article."""
+    if not marks or tag in ("html", "body", "main"):
+        return set()
+    listed = ASIDE_WORDS if above.in_main else ASIDE_WORDS | TOP_WORDS
+    classes = marks.get("class", "").split()
+    words = set().union(*map(_words, [*classes, marks.get("role", "")]))
+    if "id" in marks and tag not in ANCHORS:
+        named = _words(marks["id"])
+        is_section = tag == "section" or "section" in classes
+        if not is_section or (not above.in_article and named <= listed | PLAIN_WORDS):
+            words |= named
+    return words & listed
+
+
+def _wrappers(asides: list[_Aside], own: list[int], headed: set[int]) -> set[int]:
+    """The asides that hold most of the page's unlinked text, and 0 for the page itself.
+
+    ``own`` is the text that lies in each aside but in none inside it.  Reader comments, notices
+    and the like may outgrow an article: they must hold a headline and leave no text elsewhere.
+    """
+    held = own.copy()
+    for k in range(len(asides) - 1, 0, -1):
+        held[asides[k].around] += held[k]
+    wrappers, free = {0}, own[0]
+    for k in range(1, len(asides)):
+        if (asides[k].around in wrappers and 2 * held[k] > held[0]
+                and (not asides[k].is_long or (k in headed and not free))):
+            wrappers.add(k)
+            free += own[k]
+    return wrappers
 
 
 def _step(tag: str, marks: dict[str, str]) -> str:
@@ -97,7 +143,9 @@ def _step(tag: str, marks: dict[str, str]) -> str:
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, each with the path of the container that holds it."""
     found: list[Block] = []
-    stack = [_Open("", "", False, False)]
+    within: list[int] = []  # the aside that holds each block
+    asides, own, headed = [_Aside(0, False)], [0], set()
+    stack = [_Open("", "", False, False, False, 0)]
     parts: list[str] = []
     linked = at = links = 0
 
@@ -107,6 +155,8 @@ def blocks(html: str) -> list[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 found.append(Block(stack[-1].path, text, min(linked, len(text))))
+                within.append(stack[-1].aside)
+                own[stack[-1].aside] += len(text) - found[-1].linked
             parts.clear()
         linked = 0
 
@@ -133,7 +183,6 @@ def blocks(html: str) -> list[Block]:
             continue
         marks = _marks(token[3])
         above = stack[-1]
-        aside = above.skipped or _is_aside(tag, marks, above.in_article)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -142,7 +191,8 @@ def blocks(html: str) -> list[Block]:
             end_block()
         if tag in INLINE:
             links += tag == "a"
-            if aside and not above.skipped and tag not in VOID:
+            if tag not in VOID and not above.skipped and (
+                    tag in SKIPPED or "hidden" in marks or _aside_words(tag, marks, above)):
                 stack.append(above._replace(tag=tag, skipped=True))
             continue
         end_block()
@@ -152,10 +202,26 @@ def blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         path = above.path if tag in LEAVES or tag == "html" else f"{above.path}/{_step(tag, marks)}"
-        stack.append(_Open(tag, path, above.skipped or aside, above.in_article or tag in ("article", "main")))
+        aside, words = above.aside, _aside_words(tag, marks, above)
+        is_long = tag not in ("html", "body") and (
+            "hidden" in marks or (tag in BESIDE and tag != "form") or (tag == "header" and not above.in_main))
+        if is_long or words or tag == "form":
+            aside = len(asides)
+            asides.append(_Aside(above.aside, is_long or bool(words & LONG_WORDS)))
+            own.append(0)
+        role = marks.get("role", "").lower()
+        is_article = tag == "article" or role == "article"
+        if aside == above.aside and (is_article or tag in ("h1", "main")):
+            around = aside
+            while around:
+                headed.add(around)
+                around = asides[around].around
+        stack.append(_Open(tag, path, above.skipped or tag in SKIPPED, above.in_main or is_article or "main" in (tag, role),
+                           above.in_article or is_article, aside))
     text_until(len(html))
     end_block()
-    return found
+    wrappers = _wrappers(asides, own, headed)
+    return [block for block, aside in zip(found, within) if aside in wrappers]
 
 
 def container_scores(page: list[Block]) -> dict[str, float]:

@@ -218,6 +218,34 @@ def test_only_an_attribute_of_that_name_hides(attributes):
     assert not main_text.blocks("<body><p class=x HIDDEN>Story</p></body>")
 
 
+STORY = "<h1>Head</h1><p>" + "A long story. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='page has-sidebar'>{STORY}</div>", f"<form id=aspnet><nav>Menu</nav><div>{STORY}</div></form>",
+    f"<div class='sidebar-layout'>{STORY}<div class=sidebar>More</div></div>", f"<div class=related>{STORY}</div><p>Short</p>",
+    f"<form>{STORY}<section id=comments>{'<p>I agree with all of it.' * 90}</section></form>"])
+def test_wrappers_of_the_article_are_kept(page):
+    texts = [b.text for b in main_text.blocks(f"<body>{page}</body>")]
+    assert texts[:2] == ["Head", ("A long story. " * 20).strip()] and texts[2:] in ([], ["Short"])
+
+
+def test_asides_longer_than_the_article_are_dropped():
+    long = "<p>We and our partners value it. " * 50
+    for aside in ("div class=cookie-consent", "section id=comments", "footer", "div class=sidebar", "div hidden"):
+        page = f"<body><div class=post><p>Short story</div><{aside}>{long}</{aside.split()[0]}></body>"
+        assert [b.text for b in main_text.blocks(page)] == ["Short story"]
+
+
+def test_ids_made_of_headings_mark_no_aside():
+    chapters = "<h2 id='related-work'>Related</h2><p>One<section id='search-methods'><p>Two</section><section id=sharing><p>Three</section>"
+    expected = ["Related", "One", "Two", "Three"]
+    rest = "<p>" + "More of it. " * 20
+    assert [b.text for b in main_text.blocks(f"<body><article>{chapters}{rest}</article>")][:4] == expected
+    assert [b.text for b in main_text.blocks(f"<body><div class=post>{chapters}{rest}</div>")][:3] == expected[:3]
+    assert len(main_text.blocks(f"<body><div class=post>{rest}</div><section id=related-posts><p>Other</section>")) == 1
+
+
 def test_secret_findings(spark):
     """Credentials and numbers here are made up."""
     rng = random.Random(2)
