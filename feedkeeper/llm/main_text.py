@@ -3,8 +3,9 @@
 Pages of a host come from few templates.  Each page scores its containers by the text they
 hold; a container's path is made of its tags and classes with digits generalised, so the
 same place has the same path on every page.  Spark adds up the scores per host and path,
-and each page is extracted again from the host's winning path.  A page that lacks that
-path uses its own best one.  Menus, headers, footers, side bars, notices, adverts, forms,
+and keeps as the host's the paths that mostly win where they occur: one per template, as a
+side bar or the whole body rarely wins.  Each page is extracted again from the one of them
+that scores highest on it, or from its own best path if they hold little of it.  Menus, headers, footers, side bars, notices, adverts, forms,
 scripts, styles and reader comments never count and are never returned, but a container
 that looks like one of them and holds most of the page's text is a wrapper of the article.
 
@@ -17,13 +18,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table
@@ -64,6 +65,10 @@ PLAIN_WORDS = frozenset("section area box block wrapper container list form post
 ANCHORS = INLINE | LEAVES - frozenset(("ul", "ol", "li"))
 CONTENT_WORDS = frozenset("article content main post entry story body text".split())
 
+#: Paths kept per host, and the least part of a page's own best text that they must hold.
+HOST_PATHS = 64
+LEAST_SHARE = 1 / 4
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S)
 #: One attribute: its name, then its value, which is skipped as a whole.
 ATTRIBUTE = re.compile(r"""([^\s/=>"']+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>"']*)))?""")
@@ -244,14 +249,22 @@ def _likeness(step: str) -> float:
     return 1.4 if tag != "body" and words & CONTENT_WORDS else 1.0
 
 
-def text_at(page: list[Block], path: str | None) -> str:
-    """The blocks inside containers at ``path``, or inside the page's own best one."""
-    def inside(chosen: str) -> list[str]:
-        return [b.text for b in page if b.path == chosen or b.path.startswith(chosen + "/")]
-    chosen = inside(path) if path else []
-    if not chosen and (own := container_scores(page)):
-        chosen = inside(min(own, key=lambda p: (-own[p], p)))
-    return "\n".join(chosen or [b.text for b in page])
+def _best(scores: dict[str, float]) -> str | None:
+    return min(scores, key=lambda path: (-scores[path], path), default=None)
+
+
+def text_at(page: list[Block], paths: Iterable[str]) -> str:
+    """The blocks inside the best container of the page at one of ``paths``, or inside its own best one."""
+    def inside(path: str) -> list[Block]:
+        return [b for b in page if b.path == path or b.path.startswith(path + "/")]
+
+    def amount(found: list[Block]) -> int:
+        return sum(len(b.text) - b.linked for b in found)
+    scores = container_scores(page)
+    own = inside(_best(scores)) if scores else page
+    shared = _best({path: scores[path] for path in paths if path in scores})
+    chosen = inside(shared) if shared else own
+    return "\n".join(b.text for b in (own if amount(chosen) < LEAST_SHARE * amount(own) else chosen))
 
 
 def host(url: Column) -> Column:
@@ -261,32 +274,41 @@ def host(url: Column) -> Column:
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         totals: dict[tuple[str, str], float] = defaultdict(float)
+        won: dict[tuple[str, str], float] = defaultdict(float)
         for name, html in zip(batch["host"], batch["html"]):
-            for path, score in container_scores(blocks(html)).items():
+            scores = container_scores(blocks(html))
+            for path, score in scores.items():
                 totals[name, path] += score
-        yield pd.DataFrame([(*key, score) for key, score in totals.items()], columns=["host", "path", "score"])
+            if scores:
+                best = _best(scores)
+                won[name, best] += scores[best]
+        yield pd.DataFrame([(*key, score, won.get(key, 0.0)) for key, score in totals.items()],
+                           columns=["host", "path", "score", "won"])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """``host`` and its winning ``path``: the one with the highest total score, then the first by name."""
+    """``host`` and its ``paths``: those that win at least half of their score on pages where they are the best."""
     share_library(pages.sparkSession)
     votes = pages.select(host(pages["url"]).alias("host"), filled(pages["html"]).alias("html")).mapInPandas(
-        _votes, "host string, path string, score double")
-    return (votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
-            .groupBy("host").agg(F.min_by("path", F.struct((-F.col("score")).alias("least"), "path")).alias("path")))
+        _votes, "host string, path string, score double, won double")
+    winners = (votes.groupBy("host", "path").agg(F.sum("score").alias("score"), F.sum("won").alias("won"))
+               .where("won > 0 and 2 * won >= score"))
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("won"), "path"))
+    return (winners.withColumn("place", place).where(F.col("place") <= HOST_PATHS)
+            .groupBy("host").agg(F.collect_list("path").alias("paths")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the page's main ``text``."""
     @F.pandas_udf("string")
-    def extract(html: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([text_at(blocks(h), p) for h, p in zip(html, path)], dtype=object)
+    def extract(html: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([text_at(blocks(h), () if p is None else p) for h, p in zip(html, paths)], dtype=object)
 
     rows = pages.select(pages["page_id"].alias("page_id"), pages["url"].alias("url"), filled(pages["html"]).alias("html"),
                         host(pages["url"]).alias("page_host"))
     winners = host_paths(pages)
     return rows.join(winners, rows["page_host"] == winners["host"], "left").select(
-        "page_id", "url", extract("html", "path").alias("text"))
+        "page_id", "url", extract("html", "paths").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

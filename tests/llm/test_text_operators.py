@@ -246,6 +246,16 @@ def test_ids_made_of_headings_mark_no_aside():
     assert len(main_text.blocks(f"<body><div class=post>{rest}</div><section id=related-posts><p>Other</section>")) == 1
 
 
+def test_main_text_of_hosts_with_two_templates(spark):
+    usual = "<body><article><p>{}</article><div class=teasers><p>{}</div>"
+    rarer = "<body><article><p>Short teaser</article><section class=story><p>{}</section>"
+    long, short, other = "A long story. " * 30, "A short story. " * 3, "Read this too. " * 8
+    pages = [usual.format(long, other)] * 8 + [usual.format(short, other)] * 2 + [rarer.format(long)] * 2
+    rows = [(k, f"http://h/{k}", page) for k, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: (short if k in (8, 9) else long).strip() for k in range(12)}
+
+
 def test_secret_findings(spark):
     """Credentials and numbers here are made up."""
     rng = random.Random(2)
