@@ -1,7 +1,8 @@
 """Credential findings in texts, with false positives removed by a random forest.
 
-A scan for long runs of key-like characters finds every credential of that kind, and with
-them card numbers, identifiers and paths.  The forest tells them apart by the candidate's
+A scan finds long runs of key-like characters, and whatever is assigned to a credential's
+name, of any length and characters.  With the credentials it finds card numbers,
+identifiers, paths, placeholders and plain words.  The forest tells them apart by the candidate's
 length, how often its characters change kind, how much of it dictionary words cover, the
 path it was found under and the words around it.  It learns from labelled findings.
 
@@ -27,10 +28,20 @@ from pyspark.sql import functions as F
 from feedkeeper.llm.text import filled, let, read_table
 from feedkeeper.session import materialize
 
-#: At least 16 characters of keys and encodings, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
-#: A credential's name and an assignment, just before a candidate.
-ASSIGNED = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credentials?)[\"']?\s*[:=]+>?\s*[\"']?$"
+#: A credential's name with the sign that assigns a value to it.
+ASSIGNMENT = (r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credentials?)"
+              r"(?i:[_-]?key)?[\"']?\s*+[:=]++>?+\s*+")
+#: A value in quotes, or one up to white space, closing marks or the next setting of the same line.
+VALUE = (r"(?:\"(?!\s*\")[^\r\n]+?(?=(?<!\\)\")|'(?!\s*')[^\r\n]+?(?=(?<!\\)')"
+         r"|[\"']?[^\s\"']\S*?(?=[,;)}\]\"'>]{0,4}(?:\s|$)|[&;][\w.-]+=))")
+#: At least 16 characters of keys and encodings, one of them a digit, that are not themselves the name in an assignment.
+KEY = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[A-Za-z0-9_+/-]{16})"
+       rf"(?![A-Za-z0-9_+/-]*{ASSIGNMENT}[\"']?[^\s\"'])[A-Za-z0-9_+/-]{{16,}}+={{0,2}}")
+#: A candidate; the first group is the assignment before it, if there is one.
+CANDIDATE = rf"({ASSIGNMENT})(?:{VALUE})|{KEY}"
+ASSIGNED = rf"{ASSIGNMENT}[\"']?$"
+#: Values that stand for a credential kept elsewhere, or for none.
+PLACEHOLDER = r"(?i)^(?:\$\{.*|\$[a-z_]+|<.*|\{\{.*|[*.x]+|null|none|nil|true|false|undefined|[a-z_][\w.]*[(\[].*)$"
 CONTEXT = 60
 DICTIONARY_DOCUMENTS = 3
 TRAINING_ROWS = 20_000
@@ -41,9 +52,12 @@ WORDS = ("path", "word_before", "second_before", "word_after")
 def findings(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``place`` in the text, ``candidate`` and the text around it."""
     def around(gaps: Column) -> Column:
-        return F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda found, i: F.struct(
-            i.alias("place"), found.alias("candidate"), F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(CONTEXT)).alias("after")))
+        def parts(found: Column, i: Column) -> Column:
+            return let(F.regexp_extract(found, rf"^{ASSIGNMENT}[\"']?", 0), lambda name: F.struct(
+                i.alias("place"), F.substr(found, F.char_length(name) + 1).alias("candidate"),
+                F.right(F.concat(F.get(gaps, i), name), F.lit(CONTEXT)).alias("before"),
+                F.left(F.get(gaps, i + 1), F.lit(CONTEXT)).alias("after")))
+        return F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), parts)
     texts = docs.select(docs["doc_id"].alias("doc_id"), filled(docs[path]).alias("path"), filled(docs["text"]).alias("text"))
     return (texts.select("doc_id", "path", F.explode_outer(let(F.split("text", CANDIDATE), around)).alias("found"))
             .where("found is not null").select("doc_id", "path", "found.*"))
@@ -55,7 +69,7 @@ def _letter_runs(text: Column) -> Column:
 
 def dictionary(docs: DataFrame, documents: int = DICTIONARY_DOCUMENTS) -> DataFrame:
     """Letter runs that enough documents use outside candidates, as ``word``."""
-    outside = F.regexp_replace(filled(docs["text"]), CANDIDATE, " ")
+    outside = F.regexp_replace(filled(docs["text"]), CANDIDATE, "$1 ")
     return (docs.select(F.explode_outer(_letter_runs(outside)).alias("word")).where("word is not null")
             .groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= documents).select("word"))
 
@@ -82,8 +96,14 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def evident_label(row_before: Column, candidate: Column, coverage: Column) -> Column:
-    """1 for what is assigned to a credential's name, 0 for plain numbers and runs of words, else null."""
-    return (F.when(row_before.rlike(ASSIGNED), 1.0).when(candidate.rlike("^[0-9_+/-]+$") | (coverage >= 0.5), 0.0))
+    """1 for what is assigned to a credential's name, 0 for placeholders, plain numbers and runs of words, else null.
+
+    A word in quotes that is assigned to such a name may be a weak password, so it has no label.
+    """
+    assigned, worded = row_before.rlike(ASSIGNED), coverage >= 0.5
+    return (F.when(assigned & candidate.rlike(PLACEHOLDER), 0.0).when(assigned & ~worded, 1.0)
+            .when(assigned & row_before.rlike("[\"']$"), None)
+            .when(worded | candidate.rlike("^[0-9_+/-]+$"), 0.0))
 
 
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:

@@ -269,3 +269,18 @@ def test_secret_findings(spark):
     held = secrets.judged(labelled.where("doc_id % 2 = 1"), model).collect()
     assert len(held) == 40 and sum(r.is_secret == (r.label == 1) for r in held) >= 38
     assert secrets.judged(features, None).where("is_secret").count() == 80
+
+
+def test_any_value_assigned_to_a_credential_is_a_candidate(spark):
+    """Credentials here are made up."""
+    cases = {
+        'password = "Summer2024"': ["Summer2024"], 'pwd="Tr0ub4dor&3", x': ["Tr0ub4dor&3"], "api_key: abcdefghijklmnopqrstuvwxyz\n": ["abcdefghijklmnopqrstuvwxyz"],
+        '{"password": "p.w! @$", "user": "me"}': ["p.w! @$"], "{passwd: 'it\\'s'}": ["it\\'s"], "SECRET_KEY => x9": ["x9"],
+        "?token=ab.c&page=2": ["ab.c"], "Password=a;b!;Server=db": ["a;b!"], 'password = ""': [], "secret:": [], 'token = "open': ["open"],
+        'my_app2_production_password = "Summer2024"': ["Summer2024"], "author: me": [],
+        "id 0123456789abcdef01 and pwd=é1 then 0123456789abcdef02==": ["0123456789abcdef01", "é1", "0123456789abcdef02=="],
+    }
+    docs = spark.createDataFrame([(k, text, "en", "s", 0, "") for k, text in enumerate(cases)], DOCS)
+    rows = secrets.findings(docs).orderBy("doc_id", "place").collect()
+    assert {text: [r.candidate for r in rows if r.doc_id == k] for k, text in enumerate(cases)} == cases
+    assert [r.before for r in rows if r.candidate == "é1"] == [" and pwd="]
