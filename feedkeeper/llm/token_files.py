@@ -18,7 +18,8 @@ columns are ignored.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import chain
 
@@ -105,11 +106,28 @@ def unpack(words: np.ndarray) -> np.ndarray:
 def _tokenizer(definition: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = True  # its words are lower-cased, so none is a special token any more
     return tokenizer
 
 
-_known: dict[bytes, bytes] = {}
+@cache
+def _special(definition: str) -> dict[str, bytes]:
+    """The ids of the special tokens, which are texts of their own in any text and are matched with their case."""
+    tokens = _tokenizer(definition).get_added_tokens_decoder()
+    return {token.content: np.array([code], "<u4").tobytes() for code, token in tokens.items() if token.special}
+
+
+def _words(text: str, special: Iterable[str]) -> list[bytes | str]:
+    """The lower-cased words of ``text``, with the special tokens between them as they are."""
+    held = [token for token in special if token in text]
+    if not held:
+        return text.encode().lower().split()
+    parts = re.split(f"({'|'.join(map(re.escape, sorted(held, key=len, reverse=True)))})", text)
+    return [word for k, part in enumerate(parts) for word in ([part] if k % 2 else part.encode().lower().split())]
+
+
+#: Ids by word, and by special token as a string.
+_known: dict[bytes | str, bytes] = {}
 #: Marks that may end a word; after a letter, the tokenizer always splits before them.
 CLOSING = b".,;:!?"
 #: A word of one id, put after each new word so that the ids of many can be cut apart.
@@ -121,13 +139,15 @@ TEXTS = 256
 def encode(texts: Sequence[str], definition: str) -> Iterator[bytes]:
     """The ids of each text as little-endian 32-bit numbers.
 
-    The tokenizer ignores case and never joins characters across white space, so each
-    distinct word is encoded once and remembered.
+    The tokenizer ignores case and never joins characters across white space or special
+    tokens, so each distinct word is encoded once and remembered.
     """
+    special = _special(definition)
     for at in range(0, len(texts), TEXTS):
-        split = [text.encode().lower().split() for text in texts[at:at + TEXTS]]
+        split = [_words(text, special) for text in texts[at:at + TEXTS]]
         if len(_known) > KNOWN_WORDS:
             _known.clear()
+        _known.update(special)
         _learn(set().union(*split).difference(_known), _tokenizer(definition))
         for words in split:
             yield b"".join(map(_known.__getitem__, words))

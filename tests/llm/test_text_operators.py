@@ -162,6 +162,17 @@ def test_token_files(spark, docs, texts):
     assert token_files.encoded(empty(spark)).count() == 0
 
 
+def test_special_tokens_inside_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["<|endoftext|>", "One<|endoftext|>Two. <|startoftext|><|endoftext|>\n three", "<|ENDOFTEXT|> a <|endoftext|", "plain",
+             "<|EndOfText|><|endoftext|>"]
+    with open(path, encoding="utf-8") as file:
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.encode(texts, file.read())]
+    assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts] and got[0] == [49407]
+
+
 def test_packing_round_trip():
     rng = np.random.default_rng(3)
     ids = np.concatenate([rng.integers(0, 1 << width, 50) for width in (1, 3, 16, 59, 8, 1, 31)]).astype(np.uint64)
