@@ -79,21 +79,16 @@ def _lines_with_a_word(text: Column) -> Column:
 def _repeated_places(words: Column) -> Column:
     """The places of the windows of words that occur at least twice, in text order.
 
-    The low bits of each window's hash give way to its place, so that sorting plain
-    numbers brings equal windows together and still tells where they were.
+    Sorting whole hashes with their places brings equal windows together and still tells
+    where they were.
     """
-    def pack(hashes: Column) -> Column:
-        return let(F.pow(F.lit(2), F.ceil(F.log2(F.size(hashes) + 1))).cast("long") - 1, lambda places: F.struct(
-            places.alias("places"), F.sort_array(let(F.lit((1 << 63) - 1) - places, lambda high: F.transform(
-                hashes, lambda h, at: h.bitwiseAND(high) + at))).alias("windows")))
-
-    def repeated(packed: Column) -> Column:
-        windows, places = packed["windows"], packed["places"]
-        twice = F.filter(windows, lambda x, i: (x.bitwiseXOR(F.get(windows, i + 1)) <= places)
-                         | (x.bitwiseXOR(F.get(windows, i - 1)) <= places))
-        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(places)))
-
-    return let(let(word_hashes(words, WINDOW), pack), repeated)
+    def repeated(windows: Column) -> Column:
+        twice = F.filter(windows, lambda x, i: (x["hash"] == F.get(windows, i + 1)["hash"])
+                         | (x["hash"] == F.get(windows, i - 1)["hash"]))
+        return F.sort_array(F.transform(twice, lambda x: x["place"]))
+
+    return let(let(word_hashes(words, WINDOW), lambda hashes: F.sort_array(F.transform(
+        hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("place"))))), repeated)
 
 
 def _covered(places: Column) -> Column:

@@ -56,6 +56,12 @@ def test_quality_measurements(spark, docs, texts):
     assert got == {k: expected(t) for k, t in texts.items()}
 
 
+def test_windows_repeat_only_if_their_whole_hashes_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(quality, "word_hashes", lambda words, length: F.transform(words, lambda w: w.cast("long")))
+    hashes = spark.createDataFrame([(["8", "9", "1024", "8", "-7", "-8"],)], "words array<string>")
+    assert hashes.select(quality._repeated_places(F.col("words"))).first()[0] == [0, 3]
+
+
 def test_quality_policies_and_ablations(spark, docs):
     judged = quality.ledger(docs).select("row.doc_id", "failed").collect()
     masks = {r.doc_id: r.failed for r in judged}
