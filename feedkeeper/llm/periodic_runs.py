@@ -33,12 +33,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedkeeper.llm.batches import word_groups
 from feedkeeper.session import share_library
 
 REPEATS = 3
 MIN_WORDS = 24
-#: Short texts are searched together, up to this many words at a time.
-GROUP_WORDS = 1 << 18
 #: Words compared at a time when a stretch is prolonged.
 COMPARED = 32
 #: Equal contexts lie over a third of the scale apart, so a position has at most this many within reach.
@@ -171,19 +170,6 @@ def _search(texts: list[list[bytes]], min_words: int) -> Iterator[tuple[np.ndarr
         yield mine, b" ".join(words).decode()
 
 
-def _grouped(texts: pd.Series) -> Iterator[list[list[bytes]]]:
-    group, size = [], 0
-    for text in texts:
-        words = (text or "").encode().split()
-        if group and size + len(words) > GROUP_WORDS:
-            yield group
-            group, size = [], 0
-        group.append(words)
-        size += len(words)
-    if group:
-        yield group
-
-
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, the ``runs`` of at least ``min_words`` words, and the ``text`` without their repeats.
 
@@ -193,7 +179,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             at = 0
-            for group in _grouped(batch["text"]):
+            for group in word_groups(batch["text"]):
                 found = [(list(map(tuple, runs.tolist())), text) for runs, text in _search(group, min_words)]
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at:at + len(group)].astype("Int64").array,
                                     "runs": [runs for runs, _ in found], "text": [text for _, text in found]})

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from feedkeeper.llm import periodic_runs
+from feedkeeper.llm.batches import word_groups
 
 #: The extra columns carry names that the operator uses itself.
 DOCS = "doc_id long, text string, runs string, best string, start int"
@@ -87,9 +88,8 @@ def test_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_runs) for r in got) == [(0, 0), (0, 1), (4, 1), (4, 1)]
 
 
-def test_groups_of_texts_are_cut_by_words(monkeypatch):
-    monkeypatch.setattr(periodic_runs, "GROUP_WORDS", 5)
-    assert [len(group) for group in periodic_runs._grouped(["a b c", None, "a b", "a " * 9, "c"])] == [3, 1, 1]
+def test_groups_of_texts_are_cut_by_words():
+    assert [len(group) for group in word_groups(["a b c", None, "a b", "a " * 9, "c"], 5)] == [3, 1, 1]
 
 
 def test_equal_names_hide_no_run():
