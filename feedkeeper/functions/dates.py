@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedkeeper.functions.text import blank_to_null
 
 # The forms of date text accepted besides vendor epoch dates.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 EPOCH_MARK = "/Date("
 LAST_EPOCH_MS = 9_223_372_036_854_775  # the last millisecond a timestamp can hold
 EPOCH_DIGITS = r"\(([0-9]+)\)"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import dates, numbers, text
-from feedkeeper.sources.specs import INTEGER_TYPES, TEXT_TYPES, TableSpec
+from feedkeeper.sources.specs import INTEGER_TYPES, TableSpec
 
 FIRST = "first_seen"
 
@@ -151,7 +151,3 @@ def conform_rows(records: DataFrame, maps: DataFrame, spec: TableSpec,
                          lambda n: F.array_contains(present, n))
     out.append(delivered.alias("delivered"))
     return joined.select(*out)
-
-
-def text_columns(spec: TableSpec) -> list[str]:
-    return [c.name for c in spec.columns if c.data_type in TEXT_TYPES]

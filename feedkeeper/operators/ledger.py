@@ -143,6 +143,28 @@ def failure_streak(events: DataFrame, scope: list[str] | None = None,
                     (F.col("failures_before") >= threshold).alias("breaker_open")))
 
 
+def given_up(outcomes: DataFrame, threshold: int = BREAKER_THRESHOLD) -> DataFrame:
+    """``outcomes`` with ``breaker_open``: whether the run had given up the row's feed before it.
+
+    ``outcomes`` are one run's responses with their ``status``.  After ``threshold`` failures in
+    a row a feed stays given up for the rest of the run; a done status starts the count afresh.
+    """
+    order = ["received_at", "delivery_id"]
+    feed = Window.partitionBy("feed_name").orderBy(*order)
+    since_done = Window.partitionBy("feed_name", "_seg").orderBy(*order)
+    counted = (outcomes.withColumn("_seg", F.sum(is_done(F.col("status")).cast("int")).over(feed))
+               .withColumn("_streak", F.sum(F.col("status").isin(*STREAK_FAILURES).cast("int")).over(since_done)))
+    reached = F.max(F.col("_streak") >= threshold).over(feed.rowsBetween(Window.unboundedPreceding, -1))
+    return counted.withColumn("breaker_open", F.coalesce(reached, F.lit(False))).drop("_seg", "_streak")
+
+
+def later_baseline(baseline: DataFrame, finishes: DataFrame) -> DataFrame:
+    """``baseline`` (feed, payload hash) after one run's ``finishes``: a feed's last loaded or repeated payload counts."""
+    good = finishes.where(F.col("status").isin(*BASELINE_STATUSES) & F.col("payload_hash").isNotNull())
+    newest = good.groupBy("feed_name").agg(F.max_by("payload_hash", F.struct("event_at", "delivery_id")).alias("payload_hash"))
+    return baseline.join(newest.select("feed_name"), "feed_name", "left_anti").unionByName(newest)
+
+
 def date_spine(spark, first: dt.date, last: dt.date, name: str = "summary_date") -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
 

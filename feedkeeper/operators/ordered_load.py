@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.rows import VALID_FLAGS, flag_is, keys_present, rows_differ
 from feedkeeper.operators.merge import mark_parent, per_key_changes
+from feedkeeper.operators.validate import MASS_DELETE_MIN_ROWS, MASS_DELETE_SHARE, mass_delete_verdict
 
-MASS_DELETE_SHARE = 0.4
-MASS_DELETE_MIN_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -43,16 +42,6 @@ class FeedLayout:
         return [self.arrival, self.delivery]
 
 
-def mass_delete_verdict(rows: Column, deletes: Column, share: float = MASS_DELETE_SHARE,
-                        size: int = MASS_DELETE_MIN_ROWS, allow_mass_delete: bool = False):
-    """``error``/``warning``/``ok`` for a batch's delete share (share of the batch, not the table)."""
-    high = deletes > F.lit(share) * rows
-    big = F.when(F.lit(allow_mass_delete), F.lit("warning")).otherwise(F.lit("error"))
-    return (F.when(high & (rows > size), big)
-            .when(high, F.lit("warning"))
-            .otherwise(F.lit("ok")))
-
-
 def row_marks(rows: DataFrame, layout: FeedLayout, parent_keys: DataFrame | None = None) -> DataFrame:
     """One thin row per distinct (delivery, position) with validity marks and ``has_parent``.
 

@@ -189,12 +189,15 @@ def retry_bookkeeping(queue: DataFrame, outcomes: DataFrame, at: dt.datetime) ->
         F.when(cand, t).otherwise(F.col("last_retry_at")).alias("last_retry_at"))
 
 
-def retry_summary(outcomes: DataFrame) -> DataFrame:
+def outcome_counts() -> list[Column]:
+    """Aggregates over a pass's outcomes: rows retried, and how many of them ended in which way."""
     o = F.col("outcome")
-    return outcomes.agg(F.count(F.lit(1)).alias("retried"),
-                        F.count_if(o == RESOLVED).alias("resolved"),
-                        F.count_if(o == PENDING).alias("still_pending"),
-                        F.count_if(o == FAILED).alias("failed"))
+    return [F.count(F.lit(1)).alias("retried"), F.count_if(o == RESOLVED).alias("resolved"),
+            F.count_if(o == PENDING).alias("still_pending"), F.count_if(o == FAILED).alias("failed")]
+
+
+def retry_summary(outcomes: DataFrame) -> DataFrame:
+    return outcomes.agg(*outcome_counts())
 
 
 def settle(queue: DataFrame, outcomes: DataFrame, first_pass: dt.datetime,

@@ -22,8 +22,6 @@ MASS_DELETE_MIN_ROWS = 50
 # Error and warning texts of the batch verdict.
 MSG_MISSING_FLAG = "Missing FLAG column"
 MSG_INVALID_FLAG = "Invalid FLAG values found. Only A/O/D allowed."
-MSG_MASS_DELETE = "Mass delete blocked: %d/%d rows (%d%%)"
-MSG_SMALL_DELETE = "High delete ratio in small batch: %d/%d rows (%d%%)"
 MSG_MISSING_KEY = "Missing primary key column: "
 MSG_NULL_KEY = "Null values found in primary key column: "
 FLAG_HEADER = "FLAG"

@@ -33,8 +33,11 @@ class Responses:
     """Shared, lazily built plans over one folder's landed responses."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, deliveries: DataFrame | None = None,
-                 exchanges: DataFrame | None = None, children: DataFrame | None = None):
+                 exchanges: DataFrame | None = None, children: DataFrame | None = None,
+                 baseline: DataFrame | None = None):
+        """``baseline``: per feed, the ``payload_hash`` of its last good payload before these responses."""
         self.spark = spark
+        self.baseline = baseline
         self.t = Tables(spark, tables_dir)
         self.deliveries = deliveries if deliveries is not None else self.t.deliveries
         self.exchanges = exchanges if exchanges is not None else self.t.stockexchangemaster
@@ -196,6 +199,9 @@ class Responses:
         """
         marked = self.eligible.join(self.intrinsic_good, "delivery_id", "left")
         base = last_good_before(marked)
+        if self.baseline is not None:
+            base = (base.join(self.baseline.select("feed_name", F.col("payload_hash").alias("_stored")), "feed_name", "left")
+                    .withColumn("_baseline", F.coalesce("_baseline", "_stored")))
         return materialize(base.select(
             "delivery_id", F.coalesce(F.col("fingerprint") == F.col("_baseline"),
                                       F.lit(False)).alias("skipped")))
@@ -227,11 +233,6 @@ def last_good_before(marked: DataFrame) -> DataFrame:
             .withColumn("_baseline", F.coalesce("_local", "_carry")))
 
 
-def _ok_routed(r: Responses, routes: list[str]) -> DataFrame:
-    return (r.states.where(F.col("state") == STATE_OK).select("delivery_id")
-            .join(r.routes.where(F.col("route").isin(*routes)), "delivery_id"))
-
-
 # Jobs -----------------------------------------------------------------------
 
 def delivery_scan(spark, tables_dir, first=SCAN_FIRST, last=SCAN_LAST) -> DataFrame:
@@ -343,12 +344,6 @@ def check_primary_key(spark, tables_dir) -> DataFrame:
                                                          "null_rows")
 
 
-def check_mass_delete_deliveries(spark, tables_dir) -> DataFrame:
-    s = Responses(spark, tables_dir).flag_stats
-    return s.select("delivery_id", "rows", "deletes",
-                    validate.mass_delete_verdict(F.col("rows"), F.col("deletes")).alias("verdict"))
-
-
 def validate_batch(spark, tables_dir) -> DataFrame:
     return Responses(spark, tables_dir).verdicts
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.fingerprint import row_fingerprint
@@ -116,6 +116,11 @@ def row_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .distinct())
 
 
+def price_window(delivery_id: Column) -> Column:
+    """The run window of a price delivery, which gives each delivery a run of its own."""
+    return F.concat(F.lit("delivery_"), delivery_id.cast("string"))
+
+
 class PriceLoad:
     """The ordered load of price deliveries, as lazy DataFrames.
 
@@ -156,7 +161,7 @@ class PriceLoad:
         return c.select(
             F.col("delivery_id").alias("event_id"), "feed_name", "requested_date",
             F.lit(context).alias("execution_context"),
-            F.concat(F.lit("delivery_"), F.col("delivery_id").cast("string")).alias("execution_window"),
+            price_window(F.col("delivery_id")).alias("execution_window"),
             F.lit("finish").alias("event"),
             F.when(F.col("applied"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
             F.lit(200).alias("http_status"), "rows_received", "rows_upserted", "rows_deleted",

@@ -22,10 +22,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_version = 0
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def next_version(self) -> int:
+        """A version number above those of earlier runs on this folder."""
+        self._last_version = max(self._last_version + 1, int(time.time() * 1000))
+        return self._last_version
+
     def write_version(self, name: str, df: DataFrame, version: int | None = None,
                       partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a version of ``name`` and record it; returns its folder.
@@ -35,7 +41,7 @@ class TableStore:
         last folder written counts.
         """
         if version is None:
-            version = int(time.time() * 1000)
+            version = self.next_version()
         path = f"{self.path(name)}/v{version:015d}-{self.run_id()}"
         writer = df.write
         if partition_by:

@@ -16,15 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeeper.operators import quarantine as Q
 from feedkeeper.plans import queue as queue_jobs
-from feedkeeper.plans.pipeline import PARENT, FeedLoadJob
+from feedkeeper.plans.loads import EXCHANGES, PARENT, FeedLoadJob
 from feedkeeper.session import fresh_location
 from feedkeeper.sources.store import TableStore
 from feedkeeper.sources.tables import SCHEMAS, Tables, read_stream
 
-QUEUE_STATE = "queue_state"
-
 
 class ResponseStep:
     def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore,
@@ -36,21 +33,13 @@ class ResponseStep:
         self.t = Tables(spark, tables_dir)
         self.job = FeedLoadJob(spark, tables_dir, store)
 
-    def queue(self, batch_id: int) -> DataFrame:
-        schema = SCHEMAS["rejected_ingestion_rows"]
-        state = self.store.read_latest(QUEUE_STATE, schema, before=batch_id)
-        base = state if state is not None else self.t.rejected_ingestion_rows
-        appended = self.store.read("rejected_ingestion_rows", schema)
-        return base.unionByName(appended.join(base.select("reject_id"), "reject_id", "left_anti"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.job.run(batch, version=batch_id)
         if not self.replay:
             return
-        parents = self.job.current(PARENT)
-        queue = self.queue(batch_id)
-        p = queue_jobs.ReplayPass(self.spark, self.tables_dir, queue=queue,
-                                  parents=parents if parents is not None else None)
+        queue = queue_jobs.stored_queue(self.store, self.t.rejected_ingestion_rows, before=batch_id)
+        p = queue_jobs.ReplayPass(self.spark, self.tables_dir, queue, self.job.current(PARENT),
+                                  exchanges=self.job.current(EXCHANGES))
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         queue_jobs.run_replay_pass(p, self.store, at, version=batch_id)
 

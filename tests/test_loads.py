@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedkeeper.operators import ledger
-from feedkeeper.plans import pipeline
-from feedkeeper.plans.pipeline import FeedLoadJob
+from feedkeeper.plans import days
+from feedkeeper.plans.loads import FeedLoadJob
 from feedkeeper.sources.store import TableStore
 from feedkeeper.sources.tables import SCHEMAS, Tables
 
@@ -25,9 +24,7 @@ def responses(spark, rows):
 
 @pytest.fixture(scope="module")
 def job(spark, small, tmp_path_factory):
-    landing = tmp_path_factory.mktemp("landing")
-    shutil.copytree(small, landing / "tables")
-    return FeedLoadJob(spark, str(landing / "tables"), TableStore(spark, str(landing / "store")))
+    return FeedLoadJob(spark, small, TableStore(spark, str(tmp_path_factory.mktemp("store"))))
 
 
 def test_runs_build_on_each_other(spark, job):
@@ -79,7 +76,7 @@ def test_backfill_parks_prices_and_records_failed_days(spark, small, tmp_path, m
                for k, code in enumerate((Tables(spark, small).company_master.first().fincode, 99_999_999))]
     changes = spark.createDataFrame([tuple(r[c] for c in prices.columns) for r in made_up], prices.schema)
     job = FeedLoadJob(spark, small, store, context="backfill")
-    pipeline.load_prices(job, changes, version=1)
+    days.load_prices(job, changes, version=1)
     parked = store.read("rejected_ingestion_rows", SCHEMAS["rejected_ingestion_rows"]).collect()
     assert [json.loads(r.row_payload)["fincode"] for r in parked] == [99_999_999]
     events = store.read("run_attempts", SCHEMAS["run_attempts"]).collect()
@@ -88,6 +85,6 @@ def test_backfill_parks_prices_and_records_failed_days(spark, small, tmp_path, m
     def broken(*_):
         raise ValueError("no space left")
     monkeypatch.setattr(FeedLoadJob, "run", broken)
-    failed = pipeline.backfill(spark, small, day, 2, TableStore(spark, str(tmp_path / "second"))).collect()
+    failed = days.backfill(spark, small, day, 2, TableStore(spark, str(tmp_path / "second"))).collect()
     assert sorted((r.requested_date, r.status, r.error_message) for r in failed) == [
         (day - dt.timedelta(days=1), "FAILED", "no space left"), (day, "FAILED", "no space left")]
