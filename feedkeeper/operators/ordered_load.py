@@ -198,3 +198,27 @@ def orphan_groups(admitted: DataFrame, layout: FeedLayout, feed_col: str = "feed
             .agg(F.count(F.lit(1)).alias("rows_rejected"))
             .select(*group, F.lit(reason).alias("reason"), "rows_rejected"))
 
+
+
+def key_versions(target: DataFrame, events: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Every row that each key has had: the stored one, then each that a delivery left different.
+
+    ``version`` counts a key's rows from 1 and goes on after a removal.  ``valid_from`` and the
+    delivery tell what wrote the row (null for stored rows), ``valid_to`` when it was replaced or
+    removed (null while it stands).
+    """
+    key, columns = layout.key, layout.columns
+    row = F.struct(*[F.col(c) for c in columns])
+    stored = target.select(*key, row.alias("_row")).distinct().select(
+        *key, F.lit(0).alias("_place"), F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("bigint").alias(layout.delivery), "_row")
+    left = events.select(*key, F.lit(1).alias("_place"), F.col(layout.arrival).cast("timestamp_ntz").alias("valid_from"),
+                         layout.delivery, F.col("_w").alias("_row"))
+    in_order = Window.partitionBy(*key).orderBy("_place", "valid_from", layout.delivery)
+    changes = (stored.unionByName(left).withColumn("_before", F.lag("_row").over(in_order))
+               .where(~F.col("_row").eqNullSafe(F.col("_before"))))
+    present = F.col("_row").isNotNull()
+    numbered = changes.withColumns({"valid_to": F.lead("valid_from").over(in_order),
+                                    "version": F.sum(present.cast("int")).over(in_order).cast("int")}).where(present)
+    return numbered.select(*key, "version", *[F.col("_row")[c].alias(c) for c in columns if c not in key],
+                           layout.delivery, "valid_from", "valid_to")

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import dates, numbers, text
 from feedkeeper.functions.envelope import STATE_OK
 from feedkeeper.functions.fingerprint import payload_fingerprint
 from feedkeeper.operators import conform, validate
+from feedkeeper.operators.timeline import last_before
 from feedkeeper.session import fresh_location, materialize
 from feedkeeper.sources.store import TableStore
 from feedkeeper.sources import responses
@@ -194,11 +195,11 @@ class Responses:
 
         The baseline before a delivery is the fingerprint of the feed's latest
         earlier delivery that would load on its own merits; a skipped delivery
-        carries the baseline's own fingerprint, so it never changes it.  See
-        :func:`last_good_before` for how the per-feed scan is split by day.
+        carries the baseline's own fingerprint, so it never changes it.
         """
         marked = self.eligible.join(self.intrinsic_good, "delivery_id", "left")
-        base = last_good_before(marked)
+        base = last_before(marked, ["feed_name"], F.to_date("received_at"), ["received_at", "delivery_id"],
+                           F.when(F.col("good"), F.col("fingerprint")), "_baseline")
         if self.baseline is not None:
             base = (base.join(self.baseline.select("feed_name", F.col("payload_hash").alias("_stored")), "feed_name", "left")
                     .withColumn("_baseline", F.coalesce("_baseline", "_stored")))
@@ -207,32 +208,6 @@ class Responses:
                                       F.lit(False)).alias("skipped")))
 
 
-def last_good_before(marked: DataFrame) -> DataFrame:
-    """``_baseline``: the fingerprint of the feed's latest good delivery before each row.
-
-    A "last non-null before me" scan per feed would put all of a busy feed's
-    deliveries in one task.  The scan is split by arrival day instead: each
-    (feed, day) scans its own rows, a per-day summary (the day's last good
-    fingerprint, one row per feed and day) is scanned per feed to give what
-    carries into each day, and the two are combined.
-    """
-    day = F.to_date("received_at")
-    order = F.struct("received_at", "delivery_id")
-    good_fp = F.when(F.col("good"), F.col("fingerprint"))
-    rows = marked.withColumn("_day", day)
-    within = (Window.partitionBy("feed_name", "_day").orderBy("received_at", "delivery_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = rows.withColumn("_local", F.last(good_fp, ignorenulls=True).over(within))
-    per_day = (rows.groupBy("feed_name", "_day")
-               .agg(F.max_by(good_fp, F.when(F.col("good"), order)).alias("_day_last")))
-    across = (Window.partitionBy("feed_name").orderBy("_day")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_day.select("feed_name", "_day",
-                           F.last("_day_last", ignorenulls=True).over(across).alias("_carry"))
-    return (local.join(carry, ["feed_name", "_day"], "left")
-            .withColumn("_baseline", F.coalesce("_local", "_carry")))
-
-
 # Jobs -----------------------------------------------------------------------
 
 def delivery_scan(spark, tables_dir, first=SCAN_FIRST, last=SCAN_LAST) -> DataFrame:

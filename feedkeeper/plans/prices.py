@@ -234,6 +234,18 @@ def monthly_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["monthlyprice"]).parquet(path)
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each monthly price row has had, written to a fresh location and read back.
+
+    Prices as they stood at a moment are the rows with ``valid_from`` (or null) up to it and
+    ``valid_to`` (or null) after it.
+    """
+    load = PriceLoad(spark, tables_dir)
+    store = TableStore(spark, fresh_location(spark, "price_history"))
+    versions = ordered_load.key_versions(load.target, load.events, PRICES)
+    return spark.read.schema(versions.schema).parquet(store.write_version("price_history", versions))
+
+
 def _contents(table: DataFrame) -> tuple:
     """Rows and a digest of a keyed table's contents, whatever their order."""
     return tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*PRICE_COLUMNS))).first())

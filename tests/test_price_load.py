@@ -36,6 +36,7 @@ def sequential_model(tables_dir: str):
     for r in pd.read_parquet(f"{tables_dir}/monthlyprice.parquet").to_dict("records"):
         row = _row(r)
         table[row[:3]] = row
+    history = {key: [[row, None, None, None]] for key, row in table.items()}
     parents = set(pd.read_parquet(f"{tables_dir}/company_master.parquet")["fincode"].tolist())
     counts = {}
     order = (changes.groupby("delivery_id")["received_at"].first().reset_index()
@@ -61,7 +62,9 @@ def sequential_model(tables_dir: str):
                     de += 1
                 row = _row(r)
                 per_key.setdefault(row[:3], []).append((r["row_pos"], row))
+            at = g["received_at"].iloc[0].to_pydatetime()
             for key, rows in per_key.items():
+                before = table.get(key)
                 if any(row[10] == "D" for _, row in rows):
                     table.pop(key, None)
                 ups = [(row[10] == "O", pos, row) for pos, row in rows if row[10] in ("A", "O")]
@@ -70,8 +73,13 @@ def sequential_model(tables_dir: str):
                     if table.get(key) != winner:
                         up += 1
                     table[key] = winner
+                if table.get(key) != before:
+                    if before is not None:
+                        history[key][-1][3] = at
+                    if key in table:
+                        history.setdefault(key, []).append([table[key], did, at, None])
         counts[did] = (n, applied, up, de, rej)
-    return table, counts
+    return table, counts, history
 
 
 def _spark_rows(df):
@@ -90,7 +98,7 @@ def _model_rows(table):
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_final_table_matches_step_by_step(spark, scale, request):
     tables_dir = request.getfixturevalue(scale)
-    table, _ = sequential_model(tables_dir)
+    table, _, _ = sequential_model(tables_dir)
     got = _spark_rows(prices.monthly_price_load(spark, tables_dir))
     assert got == _model_rows(table)
 
@@ -98,7 +106,7 @@ def test_final_table_matches_step_by_step(spark, scale, request):
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_delivery_counts_match_step_by_step(spark, scale, request):
     tables_dir = request.getfixturevalue(scale)
-    _, counts = sequential_model(tables_dir)
+    _, counts, _ = sequential_model(tables_dir)
     got = {r["delivery_id"]: (r["rows_received"], r["applied"], r["rows_upserted"],
                               r["rows_deleted"], r["rows_rejected"])
            for r in prices.price_load_counts(spark, tables_dir).collect()}
@@ -111,3 +119,14 @@ def test_rerun_gives_same_table(spark, small):
     first = _spark_rows(prices.monthly_price_load(spark, small))
     second = _spark_rows(prices.monthly_price_load(spark, small))
     assert first == second
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_history_matches_step_by_step(spark, scale, request):
+    tables_dir = request.getfixturevalue(scale)
+    table, _, history = sequential_model(tables_dir)
+    rows = prices.price_history(spark, tables_dir).collect()
+    got = {(r.fincode, r.month, r.year, r.version): (tuple(r[c] for c in COLS), r.delivery_id, r.valid_from, r.valid_to) for r in rows}
+    assert len(got) == len(rows)
+    assert got == {(*key, k + 1): tuple(version) for key, versions in history.items() for k, version in enumerate(versions)}
+    assert {key[:3]: version[0] for key, version in got.items() if version[3] is None} == table
