@@ -48,9 +48,11 @@ def response_classify(deliveries: DataFrame) -> DataFrame:
                              F.coalesce(s.isin(*STATUS_RETRYABLE), F.lit(False)).alias("retryable"))
 
 
-def feed_route(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+def feed_route(deliveries: DataFrame, catalog: DataFrame, keep: tuple[str, ...] | list[str] = ("delivery_id",)) -> DataFrame:
     """Match each response to its table by lower-cased name; ``route`` tells the outcome.
 
+    ``keep`` lists the responses' own columns to return.
+
     The catalog is configuration (one row per feed the service knows), so it
     is broadcast; the responses are never shuffled for this join.
     """
@@ -60,7 +62,7 @@ def feed_route(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     route = (F.when(F.col("_match").isNull(), F.lit(ROUTE_NOT_FOUND))
              .when(F.size("key_columns") == 0, F.lit(ROUTE_NO_KEY))
              .otherwise(F.lit(ROUTE_OK)))
-    return joined.select("delivery_id", "table_name", "key_columns", route.alias("route"))
+    return joined.select(*keep, "table_name", "key_columns", route.alias("route"))
 
 
 def envelope_explode(deliveries: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POINTERS = "_versions"
 
@@ -73,7 +74,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def read(self, name: str, schema: str) -> DataFrame:
+    def read(self, name: str, schema: str | StructType) -> DataFrame:
         """Read an appended log; an absent log reads as empty."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
