@@ -1,18 +1,20 @@
 """Texts scored by a smoothed n-gram model held as a weighted backoff automaton.
 
-The model's states are the words seen in training; the root stands for no context.  From a
-state, a known pair of words has an arc with its smoothed probability.  Any other word
-takes the state's failure arc, which costs the weight left for unseen pairs, and then the
-root's arc for the single word.  A text is one left-to-right walk that adds up the log10
-weights; each word's state follows from the word before it, so the walks of a text's words
-are computed together as vectors.
+The automaton's states are the last two words, the last word, or none (the root).  From a state, a
+word seen there in training has an arc with its smoothed probability.  Any other word takes the
+state's failure arc, which costs the weight left for unseen words, to the state of one word less.
+A text is one left-to-right walk that adds up the log10 weights and carries its state along.
+The state after a word is the longest known run of words that ends there, so the walks of all
+texts of a bucket are taken together, as vectors.
 
-Pairs are smoothed towards single words in proportion to how often their first word was
-seen; single words give up an absolute discount, which pays for unknown words as one class.
+Each state is smoothed towards the one below it in proportion to how often it was seen; single
+words give up an absolute discount, which pays for unknown words as one class.
 
 The counts grow with the corpus, so no task holds them all.  Texts are dealt into buckets.
-Each bucket sends the hashes of its distinct words and pairs to the shards that count
+Each bucket sends the hashes of its distinct words, pairs and triples to the shards that count
 them, and gets back just their totals: the part of the automaton that its texts can reach.
+Buckets grow with the square root of the corpus.  So a bucket's request to a shard keeps its
+size, and the number of requests grows in proportion to the corpus, not to its square.
 
 Defined results: null and empty texts have only the end token; equal rows get equal
 scores; without training texts every token is unknown and scores zero; an empty table
@@ -21,24 +23,28 @@ gives no rows; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table
 from feedkeeper.session import share_library
 
-#: Texts per bucket, on average.
-BUCKET_TEXTS = 4000
-#: How many sightings of a word count as much as its following words' own frequencies.
-PRIOR = 20.0
+#: Least bytes of text in a bucket, on average, and least bytes of text per request to a shard.
+BUCKET_BYTES = 8 << 20
+REQUEST_BYTES = 2048
+#: For states of one and of two words: how many sightings count as much as the state below.
+PRIORS = (100.0, 4.0)
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds a line break
-PAIR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that spreads the sum of two hashes
-KINDS = ("words", "pairs")
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Pairs and triples are known by 52 bits, which packs them well; words by all 64.
+RUN_BITS = np.uint64(0xFFFFFFFFFFFFF000)
+KINDS = ("words", "pairs", "triples")
 REQUESTS = "shard int, bucket int, kind string, hashes binary, counts binary"
 REPLIES = "shard int, bucket int, kind string, totals binary, tokens long, types long, once long, twice long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -63,13 +69,27 @@ def _stream(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.array(counts)
 
 
-def _pairs(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of neighbouring tokens, and the place of each pair's second token; none spans two texts."""
-    seconds = np.ones(len(tokens), bool)
-    seconds[np.cumsum(counts) - counts] = False
-    at = np.flatnonzero(seconds)
-    mixed = (tokens[at - 1] * PAIR) ^ (tokens[at] + PAIR)
-    return mixed ^ (mixed >> np.uint64(29)), at
+def _runs(tokens: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one, two and three tokens: their hashes and the place of each one's last token; none spans two texts."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
+    found, hashes = [(tokens, np.arange(len(tokens)))], tokens
+    for before in range(1, len(KINDS)):
+        mixed = (np.roll(hashes, 1) * SPREAD) ^ (tokens + SPREAD)
+        hashes = mixed ^ (mixed >> np.uint64(29))
+        at = np.flatnonzero(place >= before)
+        found.append((hashes[at] & RUN_BITS, at))
+    return found
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers with the bytes of equal rank together, so that the many zeros among them take no room."""
+    ranks = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(np.ascontiguousarray(ranks).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    ranks = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T
+    return np.ascontiguousarray(ranks).view("<u8").ravel()
 
 
 def _shard_edges(shards: int) -> np.ndarray:
@@ -82,13 +102,12 @@ def _request(shards: int):
         bucket = int(texts["bucket"].iloc[0])
         tokens, counts = _stream(texts["text"])
         trains = np.repeat(~texts["held_out"].to_numpy(bool), counts)
-        pairs, at = _pairs(tokens, counts)
         rows = []
-        for kind, hashes, seen in zip(KINDS, (tokens, pairs), (trains, trains[at])):
+        for kind, (hashes, at) in zip(KINDS, _runs(tokens, counts)):
             distinct, which = np.unique(hashes, return_inverse=True)
-            totals = np.bincount(which, weights=seen, minlength=len(distinct)).astype("<u4")
+            totals = np.bincount(which, weights=trains[at], minlength=len(distinct))
             cuts = [0, *np.searchsorted(distinct, _shard_edges(shards)).tolist(), len(distinct)]
-            rows += [(shard, bucket, kind, distinct[a:b].tobytes(), totals[a:b].tobytes())
+            rows += [(shard, bucket, kind, _packed(np.diff(distinct[a:b], prepend=np.uint64(0))), _packed(totals[a:b]))
                      for shard, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         return pd.DataFrame(rows, columns=["shard", "bucket", "kind", "hashes", "counts"])
     return request
@@ -99,45 +118,48 @@ def _answer(requests: pd.DataFrame) -> pd.DataFrame:
 
     Every bucket asks every shard, if only for these figures.
     """
-    hashes = [np.frombuffer(h, np.uint64) for h in requests["hashes"]]
+    hashes = [np.cumsum(_unpacked(h), dtype=np.uint64) for h in requests["hashes"]]
     distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.frombuffer(b"".join(requests["counts"]), "<u4")
+    counts = np.concatenate([_unpacked(c) for c in requests["counts"]])
     totals = np.bincount(which, weights=counts, minlength=len(distinct)).astype("<u8")
     ends = np.cumsum([len(h) for h in hashes])
-    answers = [totals[which[end - len(h):end]].tobytes() for h, end in zip(hashes, ends)]
+    answers = [_packed(totals[which[end - len(h):end]]) for h, end in zip(hashes, ends)]
     return requests[["shard", "bucket", "kind"]].assign(
         totals=answers, tokens=int(totals.sum()), types=int((totals > 0).sum()),
         once=int((totals == 1).sum()), twice=int((totals == 2).sum()))
 
 
-def _walk(tokens: np.ndarray, seconds: np.ndarray, single: np.ndarray, pair: np.ndarray, root: np.ndarray) -> np.ndarray:
+def _walk(seen: list[np.ndarray], firsts: np.ndarray, root: np.ndarray) -> np.ndarray:
     """The log10 weight of each token on its text's way through the automaton.
 
-    ``single`` has each token's training count, ``pair`` that of each pair, ``root`` the
-    probability of the root's arc for each token.
+    ``seen`` tells how often each token was seen in training alone, after the token before it, and
+    after the two before it; ``root`` is the probability of the root's arc for each token.
     """
-    weights = root.copy()
-    state = single[seconds - 1]  # an unseen word has no state: its failure arc to the root is free
-    weights[seconds] = np.where(pair > 0, (pair + PRIOR * root[seconds]) / (state + PRIOR),
-                                PRIOR / (state + PRIOR) * root[seconds])
+    weights = root
+    for shorter, longer, prior in zip(seen, seen[1:], PRIORS):
+        state = np.roll(shorter, 1)
+        state[firsts] = 0  # a text starts at the root
+        # A state never seen does not exist; its failure arc is free.  An unseen word has no arc but the failure arc.
+        weights = np.where(state > 0, (longer + prior * weights) / (state + prior), weights)
     return np.log10(weights)
 
 
 def _score(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     tokens, counts = _stream(texts["text"])
-    pairs, at = _pairs(tokens, counts)
-    found = {}
-    for kind, hashes in zip(KINDS, (tokens, pairs)):
-        totals = b"".join(replies[replies["kind"] == kind].sort_values("shard")["totals"])
-        found[kind] = np.frombuffer(totals, "<u8")[np.unique(hashes, return_inverse=True)[1]].astype(float)
+    seen = []
+    for kind, (hashes, at) in zip(KINDS, _runs(tokens, counts)):
+        answers = replies[replies["kind"] == kind].sort_values("shard")["totals"]
+        totals = np.concatenate([_unpacked(answer) for answer in answers])
+        seen.append(np.zeros(len(tokens)))
+        seen[-1][at] = totals[np.unique(hashes, return_inverse=True)[1]]
     figures = replies[replies["kind"] == "words"][["tokens", "types", "once", "twice"]].sum()
     total, types = int(figures["tokens"]), int(figures["types"])
     discount = (figures["once"] + 1) / (figures["once"] + 2 * figures["twice"] + 2)
-    single = found["words"]
+    single = seen[0]
     root = np.where(single > 0, single - discount, discount * types) / total if total else np.ones(len(tokens))
-    weights = _walk(tokens, at, single, found["pairs"], root)
-    base = np.log10((single + 1) / (total + types + 1))
     firsts = np.cumsum(counts) - counts
+    weights = _walk(seen, firsts, root)
+    base = np.log10((single + 1) / (total + types + 1))
     return pd.DataFrame({
         "doc_id": texts["doc_id"].astype("Int64"), "held_out": texts["held_out"].astype(bool), "n_tokens": counts,
         "n_known": np.add.reduceat((single > 0).astype(np.int64), firsts), "train_tokens": total,
@@ -149,10 +171,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(True))
 
 
-def scored(docs: DataFrame, held_out: Column, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
+def scored(docs: DataFrame, held_out: Column, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Scores of all rows under a model of those that are not ``held_out``."""
     share_library(docs.sparkSession)
-    buckets = max(1, -(-docs.count() // bucket_texts))
+    size = docs.agg(F.sum(F.octet_length(filled(docs["text"])) + 1)).first()[0] or 1
+    buckets = math.ceil(size / max(bucket_bytes, math.sqrt(size * REQUEST_BYTES)))
     texts = docs.select(
         docs["doc_id"].alias("doc_id"), filled(docs["text"]).alias("text"), held_out.alias("held_out"),
         F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(buckets)).cast("int").alias("bucket")

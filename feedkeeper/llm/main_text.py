@@ -3,11 +3,16 @@
 Pages of a host come from few templates.  Each page scores its containers by the text they
 hold; a container's path is made of its tags and classes with digits generalised, so the
 same place has the same path on every page.  Spark adds up the scores per host and path,
-and keeps as the host's the paths that mostly win where they occur: one per template, as a
+and keeps as the host's all paths that mostly win where they occur: one per template, as a
 side bar or the whole body rarely wins.  Each page is extracted again from the one of them
-that scores highest on it, or from its own best path if they hold little of it.  Menus, headers, footers, side bars, notices, adverts, forms,
-scripts, styles and reader comments never count and are never returned, but a container
-that looks like one of them and holds most of the page's text is a wrapper of the article.
+that scores highest on it, or from its own best path if they hold little of it.  Only votes
+and chosen places are grouped by host, never pages, so a host may have any share of them.
+
+Menus, headers, footers, side bars, notices, adverts, forms, scripts, styles and reader
+comments never count and are never returned.  A container that looks like one of them but
+holds most of the page's text is a wrapper of the article.  Inside an article names say less:
+words in a line stay whatever their class, text elements go only as adverts, and a menu or a
+list of related pages must consist of links.
 
 Defined results: a null or empty page has an empty text; pages without a usable address
 vote as one host; broken markup is read as far as it goes; repeated rows are extracted
@@ -18,17 +23,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from html import unescape
 from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.text import filled, read_table
-from feedkeeper.session import share_library
+from feedkeeper.session import materialize, share_library
 
 #: Elements whose content is never text of an article.
 SKIPPED = frozenset("script style noscript template svg iframe object canvas audio video button select textarea head title".split())
@@ -63,10 +69,13 @@ STATE_WORDS = frozenset("has with without no".split())
 PLAIN_WORDS = frozenset("section area box block wrapper container list form posts articles buttons links bar".split())
 #: Elements whose id is a place to link to, often made of the heading's words.
 ANCHORS = INLINE | LEAVES - frozenset(("ul", "ol", "li"))
+#: Names of elements that hold links rather than text.
+LINK_WORDS = frozenset("menu menus nav navbar navigation breadcrumb breadcrumbs pagination pager related recommended "
+                       "recommendations share sharing social search toolbar".split())
+ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising sponsored".split())
 CONTENT_WORDS = frozenset("article content main post entry story body text".split())
 
-#: Paths kept per host, and the least part of a page's own best text that they must hold.
-HOST_PATHS = 64
+#: The least part of a page's own best text that a path of its host must hold.
 LEAST_SHARE = 1 / 4
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S)
@@ -95,6 +104,7 @@ class _Aside(NamedTuple):
     """A container that looks like no part of the article, and the number of the one around it."""
     around: int
     is_long: bool
+    is_links: bool
 
 
 def _marks(attributes: str) -> dict[str, str]:
@@ -112,29 +122,40 @@ def _aside_words(tag: str, marks: dict[str, str], above: _Open) -> set[str]:
     if not marks or tag in ("html", "body", "main"):
         return set()
     listed = ASIDE_WORDS if above.in_main else ASIDE_WORDS | TOP_WORDS
+    is_text = tag in LEAVES and tag not in ("ul", "ol")
+    if is_text and above.in_article:
+        listed = ADVERT_WORDS
     classes = marks.get("class", "").split()
-    words = set().union(*map(_words, [*classes, marks.get("role", "")]))
+    named = map(_words, [*classes, marks.get("role", "")])
+    if is_text or above.in_article:  # the whole name must say so: "related-posts", but not "menu-item"
+        named = (words for words in named if words <= listed | PLAIN_WORDS)
+    words = set().union(*named)
     if "id" in marks and tag not in ANCHORS:
         named = _words(marks["id"])
         is_section = tag == "section" or "section" in classes
-        if not is_section or (not above.in_article and named <= listed | PLAIN_WORDS):
+        if is_section and above.in_article:
+            named = set()  # a chapter, named after its heading
+        if named <= listed | PLAIN_WORDS or not (is_section or above.in_article):
             words |= named
     return words & listed
 
 
-def _wrappers(asides: list[_Aside], own: list[int], headed: set[int]) -> set[int]:
-    """The asides that hold most of the page's unlinked text, and 0 for the page itself.
+def _wrappers(asides: list[_Aside], own: list[int], links: list[int], headed: set[int]) -> set[int]:
+    """The asides that belong to the article after all, and 0 for the page itself.
 
-    ``own`` is the text that lies in each aside but in none inside it.  Reader comments, notices
+    They hold most of the page's unlinked text, or should hold links and have more text outside
+    them.  ``own`` and ``links`` are the text outside and inside links that lies in each aside but
+    in none inside it.  Reader comments, notices
     and the like may outgrow an article: they must hold a headline and leave no text elsewhere.
     """
-    held = own.copy()
+    held, linked = own.copy(), links.copy()
     for k in range(len(asides) - 1, 0, -1):
         held[asides[k].around] += held[k]
+        linked[asides[k].around] += linked[k]
     wrappers, free = {0}, own[0]
     for k in range(1, len(asides)):
-        if (asides[k].around in wrappers and 2 * held[k] > held[0]
-                and (not asides[k].is_long or (k in headed and not free))):
+        most = 2 * held[k] > held[0] and (not asides[k].is_long or (k in headed and not free))
+        if asides[k].around in wrappers and (most or (asides[k].is_links and held[k] > linked[k])):
             wrappers.add(k)
             free += own[k]
     return wrappers
@@ -149,7 +170,7 @@ def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, each with the path of the container that holds it."""
     found: list[Block] = []
     within: list[int] = []  # the aside that holds each block
-    asides, own, headed = [_Aside(0, False)], [0], set()
+    asides, own, in_links, headed = [_Aside(0, False, False)], [0], [0], set()
     stack = [_Open("", "", False, False, False, 0)]
     parts: list[str] = []
     linked = at = links = 0
@@ -162,6 +183,7 @@ def blocks(html: str) -> list[Block]:
                 found.append(Block(stack[-1].path, text, min(linked, len(text))))
                 within.append(stack[-1].aside)
                 own[stack[-1].aside] += len(text) - found[-1].linked
+                in_links[stack[-1].aside] += found[-1].linked
             parts.clear()
         linked = 0
 
@@ -196,8 +218,7 @@ def blocks(html: str) -> list[Block]:
             end_block()
         if tag in INLINE:
             links += tag == "a"
-            if tag not in VOID and not above.skipped and (
-                    tag in SKIPPED or "hidden" in marks or _aside_words(tag, marks, above)):
+            if tag not in VOID and not above.skipped and (tag in SKIPPED or "hidden" in marks):
                 stack.append(above._replace(tag=tag, skipped=True))
             continue
         end_block()
@@ -212,8 +233,10 @@ def blocks(html: str) -> list[Block]:
             "hidden" in marks or (tag in BESIDE and tag != "form") or (tag == "header" and not above.in_main))
         if is_long or words or tag == "form":
             aside = len(asides)
-            asides.append(_Aside(above.aside, is_long or bool(words & LONG_WORDS)))
+            is_links = above.in_article and not is_long and tag != "form" and words <= LINK_WORDS
+            asides.append(_Aside(above.aside, is_long or bool(words & LONG_WORDS), is_links))
             own.append(0)
+            in_links.append(0)
         role = marks.get("role", "").lower()
         is_article = tag == "article" or role == "article"
         if aside == above.aside and (is_article or tag in ("h1", "main")):
@@ -225,7 +248,7 @@ def blocks(html: str) -> list[Block]:
                            above.in_article or is_article, aside))
     text_until(len(html))
     end_block()
-    wrappers = _wrappers(asides, own, headed)
+    wrappers = _wrappers(asides, own, in_links, headed)
     return [block for block, aside in zip(found, within) if aside in wrappers]
 
 
@@ -249,21 +272,21 @@ def _likeness(step: str) -> float:
     return 1.4 if tag != "body" and words & CONTENT_WORDS else 1.0
 
 
-def _best(scores: dict[str, float]) -> str | None:
-    return min(scores, key=lambda path: (-scores[path], path), default=None)
+def ranked(page: list[Block]) -> list[tuple[str, float]]:
+    """The page's containers and their scores, the best first; of equal ones the outer first."""
+    return sorted(container_scores(page).items(), key=lambda scored: (-scored[1], scored[0]))
 
 
-def text_at(page: list[Block], paths: Iterable[str]) -> str:
-    """The blocks inside the best container of the page at one of ``paths``, or inside its own best one."""
+def text_at(page: list[Block], place: int | None) -> str:
+    """The blocks inside the page's container at ``place`` of ``ranked``, or inside its best one if that holds little."""
     def inside(path: str) -> list[Block]:
         return [b for b in page if b.path == path or b.path.startswith(path + "/")]
 
     def amount(found: list[Block]) -> int:
         return sum(len(b.text) - b.linked for b in found)
-    scores = container_scores(page)
-    own = inside(_best(scores)) if scores else page
-    shared = _best({path: scores[path] for path in paths if path in scores})
-    chosen = inside(shared) if shared else own
+    containers = ranked(page)
+    own = inside(containers[0][0]) if containers else page
+    chosen = inside(containers[place][0]) if place else own
     return "\n".join(b.text for b in (own if amount(chosen) < LEAST_SHARE * amount(own) else chosen))
 
 
@@ -273,42 +296,39 @@ def host(url: Column) -> Column:
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        totals: dict[tuple[str, str], float] = defaultdict(float)
-        won: dict[tuple[str, str], float] = defaultdict(float)
-        for name, html in zip(batch["host"], batch["html"]):
-            scores = container_scores(blocks(html))
-            for path, score in scores.items():
-                totals[name, path] += score
-            if scores:
-                best = _best(scores)
-                won[name, best] += scores[best]
-        yield pd.DataFrame([(*key, score, won.get(key, 0.0)) for key, score in totals.items()],
-                           columns=["host", "path", "score", "won"])
-
-
-def host_paths(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``paths``: those that win at least half of their score on pages where they are the best."""
-    share_library(pages.sparkSession)
-    votes = pages.select(host(pages["url"]).alias("host"), filled(pages["html"]).alias("html")).mapInPandas(
-        _votes, "host string, path string, score double, won double")
-    winners = (votes.groupBy("host", "path").agg(F.sum("score").alias("score"), F.sum("won").alias("won"))
-               .where("won > 0 and 2 * won >= score"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("won"), "path"))
-    return (winners.withColumn("place", place).where(F.col("place") <= HOST_PATHS)
-            .groupBy("host").agg(F.collect_list("path").alias("paths")))
+        containers = [ranked(blocks(html)) for html in batch["html"]]
+        yield pd.DataFrame({"host": batch["host"], "page": batch["page"],
+                            "paths": [[xxhash.xxh64_intdigest(path) - (1 << 63) for path, _ in found] for found in containers],
+                            "scores": [[score for _, score in found] for found in containers]})
+
+
+def host_paths(votes: DataFrame) -> DataFrame:
+    """``host`` and ``path`` of those that win at least half of their score on pages where they are the best."""
+    each = votes.select("host", F.explode(F.arrays_zip("paths", "scores")).alias("vote"), F.get("paths", F.lit(0)).alias("best"))
+    won = F.when(F.col("vote.paths") == F.col("best"), F.col("vote.scores")).otherwise(0.0)
+    return (each.groupBy("host", F.col("vote.paths").alias("path")).agg(F.sum("vote.scores").alias("score"), F.sum(won).alias("won"))
+            .where("won > 0 and 2 * won >= score").select("host", "path"))
+
+
+def chosen_places(pages: DataFrame) -> DataFrame:
+    """``host``, ``page`` and the ``place`` among its containers of the page's best path that its host agrees on."""
+    votes = materialize(pages.mapInPandas(_votes, "host string, page string, paths array<long>, scores array<double>"))
+    return (votes.select("host", "page", F.posexplode("paths").alias("place", "path")).join(host_paths(votes), ["host", "path"])
+            .groupBy("host", "page").agg(F.min("place").alias("place")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the page's main ``text``."""
     @F.pandas_udf("string")
-    def extract(html: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([text_at(blocks(h), () if p is None else p) for h, p in zip(html, paths)], dtype=object)
-
-    rows = pages.select(pages["page_id"].alias("page_id"), pages["url"].alias("url"), filled(pages["html"]).alias("html"),
-                        host(pages["url"]).alias("page_host"))
-    winners = host_paths(pages)
-    return rows.join(winners, rows["page_host"] == winners["host"], "left").select(
-        "page_id", "url", extract("html", "paths").alias("text"))
+    def extract(html: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([text_at(blocks(h), None if pd.isna(place) else int(place)) for h, place in zip(html, places)], dtype=object)
+
+    share_library(pages.sparkSession)
+    html = filled(pages["html"])
+    rows = pages.select(pages["page_id"].alias("page_id"), pages["url"].alias("url"), html.alias("html"),
+                        host(pages["url"]).alias("host"), F.md5(html).alias("page"))
+    places = chosen_places(rows.select("host", "page", "html"))
+    return rows.join(places, ["host", "page"], "left").select("page_id", "url", extract("html", "place").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

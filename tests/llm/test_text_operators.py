@@ -193,13 +193,26 @@ def test_language_model(spark, docs, texts):
     tokens = {k: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")] + [None] for k, t in texts.items()}
     counts = Counter(w for k, t in tokens.items() if k not in held for w in t)
     total = sum(counts.values())
-    rows = language_model.scored(docs, language_model.is_held_out(docs["doc_id"]), bucket_texts=9).collect()
+    rows = language_model.scored(docs, language_model.is_held_out(docs["doc_id"]), bucket_bytes=20_000).collect()
     assert {r.doc_id for r in rows} == set(texts)
+    runs = [Counter(tuple(t[i:i + n]) for k, t in tokens.items() if k not in held for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    once, twice = (sum(n == times for n in counts.values()) for times in (1, 2))
+    discount = (once + 1) / (once + 2 * twice + 2)
+
+    def chance(context: tuple, word) -> float:
+        """Along the failure arcs from the state of ``context``, if there is one."""
+        if not context:
+            return (counts[word] - discount if counts[word] else discount * len(counts)) / total
+        below, state = chance(context[1:], word), runs[len(context) - 1][context]
+        prior = language_model.PRIORS[len(context) - 1]
+        return (runs[len(context)][*context, word] + prior * below) / (state + prior) if state else below
+
     for r in rows:
         mine = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(tuple(mine[max(0, i - 2):i]), w)) for i, w in enumerate(mine)))
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in mine)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id in held, len(mine), sum(counts[w] > 0 for w in mine), total)
-        assert r.base_score == pytest.approx(base) and r.score < 0
+        assert r.base_score == pytest.approx(base)
     assert sum(r.score for r in rows if not r.held_out) > sum(r.base_score for r in rows if not r.held_out)
 
 
@@ -263,6 +276,26 @@ def test_ids_made_of_headings_mark_no_aside():
     assert len(main_text.blocks(f"<body><div class=post>{rest}</div><section id=related-posts><p>Other</section>")) == 1
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<p>We <span class="search-hit">found</span> it', "We found it"), ('<pre>x <span class="token comment"># why</span></pre>', "x # why"),
+    ('<blockquote class="reply">I disagree</blockquote>', "I disagree"), ('<div class="menu-item">Soup</div>', "Soup"),
+    ('<div class="menu"><p>Soup, then fish</div>', "Soup, then fish"), ('<div class="share"><a href=x>Send</a></div>', ""),
+    ('<div class="ad">Buy</div>', ""), ('<p class="advertisement">Buy', ""), ('<div class="comments"><p>Me too</div>', ""),
+    ('<ul class="related-posts"><li><a href=x>More</a></ul>', ""), ('<div id="newsletter-signup">Join us</div>', ""), ('<span hidden>No</span>', "")])
+def test_names_inside_an_article_say_less(part, text):
+    found = main_text.blocks(f"<body><article>{STORY}</p>{part}</article>")
+    assert "\n".join(b.text for b in found[2:]) == text
+
+
+def test_a_host_keeps_the_paths_of_all_its_templates(spark):
+    """Each template holds a story and a longer text on one of its pages, which only its host's votes tell apart."""
+    page = "<body><section class='post {0}'><p>{1}</section><section class=x{0}><p>{2}</section>"
+    name = lambda k: "t" + chr(97 + k // 10) + chr(97 + k % 10)
+    rows = [(10 * k + n, f"http://h/{k}/{n}", page.format(name(k), "A story. " * (20 if n else 5), "Other. " * 9)) for k in range(100) for n in range(3)]
+    got = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 300 and all(r.text.startswith("A story.") and "Other" not in r.text for r in got)
+
+
 def test_main_text_of_hosts_with_two_templates(spark):
     usual = "<body><article><p>{}</article><div class=teasers><p>{}</div>"
     rarer = "<body><article><p>Short teaser</article><section class=story><p>{}</section>"
