@@ -6,12 +6,15 @@ occur there, however long the document is.  Similarity of whole sets says little
 by size, and each size has its own sketch length: the smallest hashes of an item's
 shingles, one more than the number of shingles that a match may lack.  A document that
 holds the item therefore always holds at least one sketched shingle, so no match is lost.
-Candidates found that way are verified on the exact shingle texts.
+Candidates found that way are verified on the exact shingle texts.  Only the texts of documents
+with a candidate are cut into shingles for that, once each, however many candidates they have.
 
 Words are runs of letters and digits in lower case, so punctuation and line breaks do not
 hide a copy.  Defined results: items under five words identify nothing and never match;
-null and empty texts match nothing; repeated rows give repeated matches only once per pair
-of ids; empty tables give an empty result; other columns are ignored.
+null and empty texts match nothing; items count by their text, so items without an id are found,
+too; documents are told apart by id and text, so a row without an id can match, and of rows that
+repeat an id only those that hold an item do; equal rows give one match; empty tables give an
+empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -45,28 +48,35 @@ def _shingles(text: Column) -> Column:
 
 
 def sketches(items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
-    """``item_id`` and ``hash``: of each item, as many smallest hashes as its size asks for."""
-    hashes = items.select("item_id", F.sort_array(F.array_distinct(_hashes(F.col("text")))).alias("hashes"))
+    """``item`` and ``hash``: of each item, as many smallest hashes as its size asks for."""
+    hashes = items.select("item", F.sort_array(F.array_distinct(_hashes(F.col("text")))).alias("hashes"))
     length = F.size("hashes") - F.ceil(F.size("hashes") * F.lit(threshold)).cast("int") + 1
     return (hashes.where(F.size("hashes") > 0)
-            .select("item_id", F.explode_outer(F.slice("hashes", F.lit(1), length)).alias("hash")))
+            .select("item", F.explode_outer(F.slice("hashes", F.lit(1), length)).alias("hash")))
 
 
-def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``containment`` for every item that a document contains."""
-    items = items.select("item_id", "text").distinct()
+def matches(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
+    """``doc_id``, ``text_id`` (a hash of the text), ``item`` (a hash of the item) and ``containment`` of every match."""
+    items = items.select(F.xxhash64("text").alias("item"), "text").distinct()
     sketch = materialize(sketches(items, threshold).distinct())
     if sketch.count() <= BROADCAST_ROWS:
         sketch = F.broadcast(sketch)
-    texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
-    hashed = texts.select("doc_id", F.explode_outer(_hashes(F.col("text"))).alias("hash"))
-    candidates = hashed.join(sketch, "hash").select("doc_id", "item_id").distinct()
-    item_sets = items.select("item_id", _shingles(F.col("text")).alias("item_shingles"))
-    pairs = texts.join(candidates.join(item_sets, "item_id"), "doc_id")
-    shared = F.size(F.array_intersect(F.col("item_shingles"), _shingles(F.col("text"))))
-    return (pairs.select("doc_id", "item_id", (shared / F.size("item_shingles")).alias("containment"))
-            .where(F.col("containment") >= threshold)
-            .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
+    texts = docs.select(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_id"), docs["text"].alias("text"))
+    hashed = texts.select("doc_id", "text_id", F.explode_outer(_hashes(F.col("text"))).alias("hash"))
+    candidates = materialize(hashed.join(sketch, "hash").select("text_id", "item").distinct())
+    found = candidates.select("text_id").distinct()
+    shingles = texts.join(found, "text_id", "left_semi").select("doc_id", "text_id", F.explode(_shingles(F.col("text"))).alias("shingle"))
+    parts = items.select("item", _shingles(F.col("text")).alias("all")).select("item", F.size("all").alias("size"), F.explode("all").alias("shingle"))
+    shared = (shingles.distinct().join(parts.join(candidates.select("item").distinct(), "item", "left_semi"), "shingle")
+              .groupBy("doc_id", "text_id", "item").agg((F.count("*") / F.first("size")).alias("containment")))
+    return shared.where(F.col("containment") >= threshold)
+
+
+def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``containment`` for every item that a document contains."""
+    named = items.select(F.xxhash64("text").alias("item"), "item_id").distinct()
+    return (matches(docs, items, threshold).join(named, "item").groupBy("doc_id", "item_id")
+            .agg(F.max("containment").alias("containment")))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +85,6 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item; rows without an id stay."""
-    found = contained_items(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    """``docs`` without the rows whose text contains an item."""
+    found = matches(docs, items).select(F.col("text_id").alias("found_id")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_id"], "left_anti")

@@ -53,12 +53,13 @@ def fingerprint(text: str | None, length: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row."""
+    """``doc_id``, ``text_id`` (a hash of the text) and ``fingerprint`` of every row."""
     share_library(docs.sparkSession)
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, length) for text in texts], dtype="int64")
-    return docs.select(docs["doc_id"].alias("doc_id"), simhash(docs["text"]).alias("fingerprint"))
+    return docs.select(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_id"),
+                       simhash(docs["text"]).alias("fingerprint"))
 
 
 def _segments(distance: int) -> list[tuple[int, int]]:
@@ -101,29 +102,37 @@ def close_pairs(marks: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def grouped(docs: DataFrame, length: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links."""
+    """``doc_id``, ``text_id``, ``fingerprint`` and the ``first`` row of its group, by id and text.
+
+    Groups are built from fingerprints, so rows that share an id need not share a group.
+    """
     rows = materialize(fingerprints(docs, length))
-    classes = materialize(rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    found = connected(close_pairs(classes, distance))
-    classes = classes.join(found, classes["id"] == found["node"], "left").select(
-        F.col("fingerprint").alias("mark"), F.coalesce("component", "id").alias("component_id"))
+    classes = materialize(rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_id")).alias("first")))
+    found = materialize(connected(close_pairs(classes.select(F.col("fingerprint").alias("id"), "fingerprint"), distance)))
+    joined = classes.join(found, classes["fingerprint"] == found["node"])
+    firsts = joined.groupBy("component").agg(F.min("first").alias("group_first"))
+    linked = found.join(firsts, "component").select("node", "group_first")
+    classes = classes.join(linked, classes["fingerprint"] == linked["node"], "left").select(
+        F.col("fingerprint").alias("mark"), F.coalesce("group_first", "first").alias("first"))
     return rows.join(classes, (rows["fingerprint"] == classes["mark"]) & rows["doc_id"].isNotNull(), "left").select(
-        "doc_id", "fingerprint", "component_id")
+        "doc_id", "text_id", "fingerprint", "first")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal digits and its group of near copies."""
     return grouped(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with the first document of each group only; rows without an id stay.
 
-    Of rows that repeat both id and text, one stays.
+    Rows that repeat an id are told apart by their text, so a text that is no copy stays.  Of rows
+    that repeat both, one stays.
     """
-    copies = grouped(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    single = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    copies = (grouped(docs).where(F.col("first") != F.struct("doc_id", "text_id"))
+              .select(F.col("doc_id").alias("copy_id"), "text_id").distinct())
+    single = docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_id"]), "left_anti")
     repeated = materialize(docs.select(docs["doc_id"].alias("repeated_id")).where("repeated_id is not null")
                            .groupBy("repeated_id").agg(F.count("*").alias("n")).where("n > 1").select("repeated_id"))
     if repeated.isEmpty():

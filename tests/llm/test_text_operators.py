@@ -109,6 +109,21 @@ def test_contained_items(spark, docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(texts) - {d for d, _ in want}
 
 
+def test_a_repeated_id_drops_no_other_text(spark):
+    """Rows with id 7 hold a copy, an item and a clean text; rows without an id are judged, too."""
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60))
+    first, item, clean, other = text(), text(), text(), text()
+    rows = [(1, first), (7, first), (7, item), (7, clean), (None, other), (None, "x " + item)]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0, "") for k, t in rows], DOCS)
+    items = spark.createDataFrame([(None, item), (3, None)], "item_id long, text string")
+    left = {(r.doc_id, r.text) for r in decontaminate.without_items(docs, items).collect()}
+    assert left == {(1, first), (7, first), (7, clean), (None, other)}
+    assert sorted(str(r.doc_id) for r in decontaminate.contained_items(docs, items).collect()) == ["7", "None"]
+    single = {(r.doc_id, r.text) for r in near_copies.one_of_each(docs.unionAll(docs)).collect()}
+    assert single == {*rows} - {(7, first)}
+
+
 def test_near_copies(spark, docs, texts):
     def mark(text):
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
@@ -120,7 +135,7 @@ def test_near_copies(spark, docs, texts):
     for _ in marks:
         group = {a: min(group[b] for b in marks if (marks[a] ^ marks[b]).bit_count() <= 4) for a in marks}
     got = near_copies.grouped(docs).collect()
-    assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == {k: (marks[k], group[k]) for k in marks}
+    assert {r.doc_id: (r.fingerprint % 2**64, r["first"].doc_id) for r in got} == {k: (marks[k], group[k]) for k in marks}
     assert {r.doc_id for r in near_copies.one_of_each(docs).collect()} == set(group.values())
     assert near_copies.grouped(empty(spark)).count() == 0
 
