@@ -16,7 +16,7 @@ from feedkeeper.operators import ledger as L
 from feedkeeper.operators import quarantine as Q
 from feedkeeper.operators import reports as R
 from feedkeeper.session import fresh_location
-from feedkeeper.sources.store import TableStore
+from feedkeeper.sources.store import TableStore, job_store
 from feedkeeper.sources.tables import Tables
 
 TODAY = dt.date(2026, 12, 30)
@@ -64,15 +64,14 @@ def daily_summary(spark, tables_dir, first=SUMMARY_FIRST, last=SUMMARY_LAST,
                   store: TableStore | None = None) -> DataFrame:
     """Per requested date in the range: done and failed runs and summed counters.
 
-    With a ``store`` the recomputed dates replace their rows in its stored
-    summary, written as a new version.
+    The recomputed dates replace their rows in the summary that ``store`` holds, written as a new
+    version.  Returns the recomputed dates.
     """
     summary = L.daily_summary(_ledger(spark, tables_dir), L.date_spine(spark, first, last))
-    if store is None:
-        return summary
+    store = store or job_store(spark, "summaries")
     stored = store.read_latest("daily_summary", SUMMARY_DDL)
     path = store.write_version("daily_summary", L.replace_summary_rows(stored, summary))
-    return spark.read.schema(SUMMARY_DDL).parquet(path)
+    return spark.read.schema(SUMMARY_DDL).parquet(path).where(F.col("summary_date").between(first, last))
 
 
 SUMMARY_DDL = ("summary_date date, feeds_success bigint, feeds_failed bigint, rows_received bigint, "

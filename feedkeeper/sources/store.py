@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedkeeper.session import fresh_location
+
 POINTERS = "_versions"
+#: Session setting: a folder on shared storage where jobs keep their tables from one call to the next.
+STORE_CONF = "spark.feedkeeper.store"
 
 
 class TableStore:
@@ -84,3 +88,9 @@ class TableStore:
     @staticmethod
     def run_id() -> str:
         return uuid.uuid4().hex
+
+
+def job_store(spark: SparkSession, name: str) -> TableStore:
+    """The lasting store ``name`` below the folder in ``STORE_CONF``; a new one where that is not set."""
+    root = spark.conf.get(STORE_CONF, None)
+    return TableStore(spark, f"{root.rstrip('/')}/{name}" if root else fresh_location(spark, name))

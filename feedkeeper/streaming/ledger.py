@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.operators import ledger as L
 from feedkeeper.plans.ledger import SUMMARY_FIRST, SUMMARY_LAST
-from feedkeeper.session import fresh_location
-from feedkeeper.sources.store import TableStore
+from feedkeeper.sources.store import TableStore, job_store
 from feedkeeper.sources.tables import read_stream
 
 PIECES = "ledger_pieces"
@@ -100,12 +99,12 @@ def run_ledger_stream_job(spark: SparkSession, tables_dir: str, store: TableStor
 
 
 def run_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = fresh_location(spark, "run_ledger_stream")
-    step = run_ledger_stream_job(spark, tables_dir, TableStore(spark, root), f"{root}/checkpoint")
+    store = job_store(spark, "run_ledger_stream")
+    step = run_ledger_stream_job(spark, tables_dir, store, f"{store.root}/checkpoint")
     return step.ledger()
 
 
 def daily_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = fresh_location(spark, "daily_summary_stream")
-    step = run_ledger_stream_job(spark, tables_dir, TableStore(spark, root), f"{root}/checkpoint")
+    store = job_store(spark, "daily_summary_stream")
+    step = run_ledger_stream_job(spark, tables_dir, store, f"{store.root}/checkpoint")
     return step.summary()

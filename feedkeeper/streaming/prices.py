@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.operators import ordered_load, quarantine
 from feedkeeper.plans.prices import PRICES, queue_rows
-from feedkeeper.session import fresh_location
-from feedkeeper.sources.store import TableStore
+from feedkeeper.sources.store import TableStore, job_store
 from feedkeeper.sources.tables import PRICE_COLUMNS, SCHEMAS, Tables, read_stream
 
 STATE = "monthlyprice_state"
@@ -73,6 +72,5 @@ def run_price_stream(spark: SparkSession, tables_dir: str, store: TableStore, ch
 
 def price_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the price stream over the landed changes and return the table it keeps."""
-    root = fresh_location(spark, "price_change_stream")
-    store = TableStore(spark, root)
-    return run_price_stream(spark, tables_dir, store, f"{root}/checkpoint").table()
+    store = job_store(spark, "price_change_stream")
+    return run_price_stream(spark, tables_dir, store, f"{store.root}/checkpoint").table()

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.plans import queue as queue_jobs
 from feedkeeper.plans.loads import EXCHANGES, PARENT, FeedLoadJob
-from feedkeeper.session import fresh_location
-from feedkeeper.sources.store import TableStore
+from feedkeeper.sources.store import TableStore, job_store
 from feedkeeper.sources.tables import SCHEMAS, Tables, read_stream
 
 
@@ -56,8 +55,7 @@ def run_response_stream(spark: SparkSession, tables_dir: str, store: TableStore,
 
 def response_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed response as a stream; the finish events it recorded."""
-    root = fresh_location(spark, "response_stream")
-    store = TableStore(spark, root)
-    run_response_stream(spark, tables_dir, store, f"{root}/checkpoint")
+    store = job_store(spark, "response_stream")
+    run_response_stream(spark, tables_dir, store, f"{store.root}/checkpoint")
     return (store.read("run_attempts", SCHEMAS["run_attempts"])
             .where(F.col("event") == "finish"))

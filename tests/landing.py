@@ -18,7 +18,7 @@ def landing(spark, folder, small, responses, more=(), parked=()) -> str:
     """A folder of tables: ``STORED``, the given responses in both landing tables, and parked rows."""
     folder.mkdir()
     own = {**STORED, "deliveries": responses, "feed_responses": list(more), "rejected_ingestion_rows": list(parked), "run_attempts": [],
-           "price_changes": []}
+           "price_changes": [], "raw_api_payloads": []}
     for name, rows in own.items():
         schema = spark.createDataFrame([], SCHEMAS["deliveries" if name == "feed_responses" else name]).schema
         spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
