@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import dates, numbers, text
-from feedkeeper.functions.envelope import STATE_OK
-from feedkeeper.functions.fingerprint import payload_fingerprint
+from feedkeeper.functions.envelope import STATE_OK, read_body
 from feedkeeper.operators import conform, validate
 from feedkeeper.operators.timeline import last_before
 from feedkeeper.session import fresh_location, materialize
@@ -56,10 +55,14 @@ class Responses:
     def exploded(self) -> DataFrame:
         return responses.envelope_explode(self.deliveries)
 
+    @cached_property
+    def bodies(self) -> DataFrame:
+        """Every body read once into records and fingerprint; all later steps start from these."""
+        return materialize(self.deliveries.select("delivery_id", "http_status", read_body(F.col("body")).alias("read")))
+
     @cached_property
     def decoded(self) -> DataFrame:
-        """The decoded records, checkpointed once: every later step reads them."""
-        return materialize(self.exploded)
+        return responses.envelope_explode(self.bodies, F.col("read"))
 
     @cached_property
     def states(self) -> DataFrame:
@@ -163,10 +166,7 @@ class Responses:
 
     @cached_property
     def fingerprints(self) -> DataFrame:
-        return materialize(
-            self.deliveries.select("delivery_id", payload_fingerprint(F.col("body"))
-                                   .alias("fingerprint"))
-            .where(F.col("fingerprint").isNotNull()))
+        return self.bodies.select("delivery_id", "read.fingerprint").where(F.col("fingerprint").isNotNull())
 
     @cached_property
     def intrinsic_good(self) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.dates import timestamp_literal
@@ -65,14 +65,16 @@ def feed_route(deliveries: DataFrame, catalog: DataFrame, keep: tuple[str, ...]
     return joined.select(*keep, "table_name", "key_columns", route.alias("route"))
 
 
-def envelope_explode(deliveries: DataFrame) -> DataFrame:
+def envelope_explode(deliveries: DataFrame, envelope: Column | None = None) -> DataFrame:
     """One row per record of each HTTP-200 body; a non-ok body gives one row of nulls.
 
+    ``envelope`` is the decoded body where it is at hand.
+
     ``state`` is ok, empty or bad; ``record`` maps each key as written to its
     value as text (numbers as written, JSON null as null).
     """
     decoded = (deliveries.where(F.col("http_status") == STATUS_OK)
-               .select("delivery_id", decode_envelope(F.col("body")).alias("_e")))
+               .select("delivery_id", (decode_envelope(F.col("body")) if envelope is None else envelope).alias("_e")))
     ok_records = F.when(F.col("_e.state") == STATE_OK, F.col("_e.records"))
     return (decoded.select("delivery_id", F.col("_e.state").alias("state"),
                            F.posexplode_outer(ok_records).alias("row_pos", "_pairs"))
