@@ -1,10 +1,12 @@
 """Credential findings in texts, with false positives removed by a random forest.
 
-A scan finds long runs of key-like characters, and whatever is assigned to a credential's
-name, of any length and characters.  With the credentials it finds card numbers,
+A scan finds long runs of key-like characters, and whatever follows a sign of a credential, of
+any length and characters: an assignment to its name, an authorization scheme, the user's name
+in an address, or the first line of a private key.  With the credentials it finds card numbers,
 identifiers, paths, placeholders and plain words.  The forest tells them apart by the candidate's
 length, how often its characters change kind, how much of it dictionary words cover, the
-path it was found under and the words around it.  It learns from labelled findings.
+path it was found under and the words around it.  It learns from labelled findings; where there
+are none, from made-up credentials and look-alikes planted between the corpus' own words.
 
 The dictionary is the corpus' own: letter runs that at least ``DICTIONARY_DOCUMENTS``
 documents use outside candidates.  Everything runs on the JVM; the forest is fitted on at
@@ -29,22 +31,25 @@ from feedkeeper.llm.text import filled, let, read_table
 from feedkeeper.session import materialize
 
 #: A credential's name with the sign that assigns a value to it.
-ASSIGNMENT = (r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credentials?)"
+ASSIGNMENT = (r"(?i:token|secret|authorization|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credentials?)"
               r"(?i:[_-]?key)?[\"']?\s*+[:=]++>?+\s*+")
 #: A value in quotes, or one up to white space, closing marks or the next setting of the same line.
 VALUE = (r"(?:\"(?!\s*\")[^\r\n]+?(?=(?<!\\)\")|'(?!\s*')[^\r\n]+?(?=(?<!\\)')"
          r"|[\"']?[^\s\"']\S*?(?=[,;)}\]\"'>]{0,4}(?:\s|$)|[&;][\w.-]+=))")
+#: Other signs that a credential follows, each with the credential's own form.
+SCHEME, SCHEME_VALUE = r"(?<![A-Za-z])(?:Bearer|Basic)\s++", r"[A-Za-z0-9._~+/-]{6,}+=*"
+ADDRESS, ADDRESS_VALUE = r"://[^\s/:@\"']*+:", r"[^\s/@\"']+(?=@)"
+KEY_BLOCK, KEY_BLOCK_VALUE = r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+", r"[A-Za-z0-9+/=\s]*[A-Za-z0-9+/=]"
 #: At least 16 characters of keys and encodings, one of them a digit, that are not themselves the name in an assignment.
 KEY = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[A-Za-z0-9_+/-]{16})"
        rf"(?![A-Za-z0-9_+/-]*{ASSIGNMENT}[\"']?[^\s\"'])[A-Za-z0-9_+/-]{{16,}}+={{0,2}}")
 #: A candidate; the first group is the assignment before it, if there is one.
-CANDIDATE = rf"({ASSIGNMENT})(?:{VALUE})|{KEY}"
-ASSIGNED = rf"{ASSIGNMENT}[\"']?$"
-#: Values that stand for a credential kept elsewhere, or for none.
-PLACEHOLDER = r"(?i)^(?:\$\{.*|\$[a-z_]+|<.*|\{\{.*|[*.x]+|null|none|nil|true|false|undefined|[a-z_][\w.]*[(\[].*)$"
+CANDIDATE = (rf"({ASSIGNMENT}(?:{SCHEME})?)(?:{VALUE})|{SCHEME}{SCHEME_VALUE}|{ADDRESS}{ADDRESS_VALUE}|{KEY_BLOCK}{KEY_BLOCK_VALUE}|{KEY}")
+SIGN = rf"(?:{ASSIGNMENT}(?:{SCHEME})?|{SCHEME}|{ADDRESS}|{KEY_BLOCK})[\"']?"
 CONTEXT = 60
 DICTIONARY_DOCUMENTS = 3
 TRAINING_ROWS = 20_000
+PLANTED_TEXTS = 4000
 NUMBERS = ("n_chars", "changes", "digits", "variety", "coverage")
 WORDS = ("path", "word_before", "second_before", "word_after")
 
@@ -53,7 +58,7 @@ def findings(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``place`` in the text, ``candidate`` and the text around it."""
     def around(gaps: Column) -> Column:
         def parts(found: Column, i: Column) -> Column:
-            return let(F.regexp_extract(found, rf"^{ASSIGNMENT}[\"']?", 0), lambda name: F.struct(
+            return let(F.regexp_extract(found, f"^{SIGN}", 0), lambda name: F.struct(
                 i.alias("place"), F.substr(found, F.char_length(name) + 1).alias("candidate"),
                 F.right(F.concat(F.get(gaps, i), name), F.lit(CONTEXT)).alias("before"),
                 F.left(F.get(gaps, i + 1), F.lit(CONTEXT)).alias("after")))
@@ -95,15 +100,30 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
     }).drop("covered", "letters")
 
 
-def evident_label(row_before: Column, candidate: Column, coverage: Column) -> Column:
-    """1 for what is assigned to a credential's name, 0 for placeholders, plain numbers and runs of words, else null.
+def planted(docs: DataFrame, texts: int = PLANTED_TEXTS) -> DataFrame:
+    """Texts with one made-up credential (``label`` 1) or look-alike (0) each, among words of at most ``texts`` documents.
 
-    A word in quotes that is assigned to such a name may be a weak password, so it has no label.
+    The same signs introduce both: what follows them decides.
     """
-    assigned, worded = row_before.rlike(ASSIGNED), coverage >= 0.5
-    return (F.when(assigned & candidate.rlike(PLACEHOLDER), 0.0).when(assigned & ~worded, 1.0)
-            .when(assigned & row_before.rlike("[\"']$"), None)
-            .when(worded | candidate.rlike("^[0-9_+/-]+$"), 0.0))
+    words = F.filter(F.split(filled(docs["text"]), r"\s+"), lambda w: w.rlike(r"^\p{L}+$"))
+    chosen = (docs.select(words.alias("words"), filled(docs["source"]).alias("source"), F.sha2(filled(docs["text"]), 256).alias("digest"))
+              .where(F.size("words") >= 12).distinct().orderBy("digest").limit(texts))
+    digest, word = F.col("digest"), lambda k: F.get("words", F.lit(k))
+    pick = lambda place, options: F.get(F.array(*options), (F.conv(F.substring(digest, place, 4), 16, 10).cast("int") % len(options)).cast("int"))
+    packed = F.base64(F.unhex(digest))
+    name = pick(1, [F.lit(n) for n in ("token", "password", "api_key", "SECRET_KEY", "pwd", "access-key")])
+    real = pick(5, [F.left(digest, F.lit(40)), F.left(packed, F.lit(32)), packed, F.concat(F.initcap(word(0)), F.left(digest, F.lit(4)), F.lit("!")),
+                    F.concat(F.lit("sk_"), F.left(packed, F.lit(20))), F.translate(F.left(packed, F.lit(12)), "0123456789+/", "kqvzxjwygfhb")])
+    false = pick(5, [F.lit("${SECRET}"), F.lit("null"), F.lit("changeme"), word(1), F.lit("<password>"), F.lit("********")])
+    signed = lambda value: pick(9, [F.concat(name, F.lit(' = "'), value, F.lit('"')), F.concat(name, F.lit(": "), value),
+                                    F.concat(F.lit("Authorization: Bearer "), value), F.concat(F.lit("Basic "), value), F.concat(F.lit("db://admin:"), value, F.lit("@host"))])
+    number = F.concat(F.lit("no "), F.translate(F.left(digest, F.lit(18)), "abcdef", "123456"))
+    path = F.concat(F.lit("see /"), F.concat_ws("/", word(2), word(3), word(4), word(5), F.lit("2024")))
+    prose = F.concat(F.lit("the "), name, F.lit(": "), word(6), F.lit(" "), word(7))
+    around = lambda part: F.concat_ws(" ", F.slice("words", 1, 5), part, F.slice("words", 8, 5))
+    both = F.array(F.struct(F.lit(1.0).alias("label"), around(signed(real)).alias("text")),
+                   F.struct(F.lit(0.0).alias("label"), around(pick(13, [signed(false), number, path, prose])).alias("text")))
+    return chosen.select("source", F.xxhash64("digest").alias("doc_id"), F.explode(both).alias("made")).select("doc_id", "source", "made.*")
 
 
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
@@ -125,14 +145,18 @@ def judged(features: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.withColumn("is_secret", F.col("probability") >= 0.5)
 
 
-def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every candidate in the documents with its verdict.
+def planted_features(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """The labelled findings in ``planted`` texts, with their features."""
+    made = materialize(planted(docs))
+    labels = made.select(F.concat("doc_id", F.lit(" "), F.col("label").cast("int")).alias("made_id"), "source", "text", "label")
+    found = findings(labels.select(F.col("made_id").alias("doc_id"), "source", "text"))
+    return with_features(found, words).withColumn("label", F.right("doc_id", F.lit(1)).cast("double"))
 
-    No landed table labels findings, so the forest learns from those that speak for
-    themselves: assignments to a credential's name, plain numbers and runs of words.
-    """
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate in the documents with its verdict, by a forest that learned from planted ones."""
     docs = read_table(spark, tables_dir, "documents")
-    features = materialize(with_features(findings(docs), dictionary(docs)))
-    model = fit(features.withColumn("label", evident_label(F.col("before"), F.col("candidate"), F.col("coverage"))))
-    return judged(features, model).select("doc_id", "path", "place", F.sha2("candidate", 256).alias("candidate_sha256"),
-                                          *NUMBERS, "probability", "is_secret")
+    words = materialize(dictionary(docs))
+    model = fit(planted_features(docs, words))
+    return judged(with_features(findings(docs), words), model).select(
+        "doc_id", "path", "place", F.sha2("candidate", 256).alias("candidate_sha256"), *NUMBERS, "probability", "is_secret")

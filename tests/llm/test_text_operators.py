@@ -349,3 +349,23 @@ def test_any_value_assigned_to_a_credential_is_a_candidate(spark):
     rows = secrets.findings(docs).orderBy("doc_id", "place").collect()
     assert {text: [r.candidate for r in rows if r.doc_id == k] for k, text in enumerate(cases)} == cases
     assert [r.before for r in rows if r.candidate == "é1"] == [" and pwd="]
+
+
+def test_credentials_without_an_assignment_are_candidates(spark):
+    """Credentials here are made up."""
+    cases = {"postgres://bob:hunter@db/x and http://host:80/a": ["hunter"], "curl -H 'Authorization: Bearer abcdefgh'": ["abcdefgh"],
+             "Authorization: Basic Zm9vOmI=": ["Zm9vOmI="], "use Basic Zm9vOmJhcg== here": ["Zm9vOmJhcg=="],
+             "-----BEGIN RSA PRIVATE KEY-----\nMIIabc\nDEF==\n-----END RSA PRIVATE KEY-----": ["MIIabc\nDEF=="]}
+    docs = spark.createDataFrame([(k, text, "en", "s", 0, "") for k, text in enumerate(cases)], DOCS)
+    rows = secrets.findings(docs).orderBy("doc_id", "place").collect()
+    assert {text: [r.candidate for r in rows if r.doc_id == k] for k, text in enumerate(cases)} == cases
+
+
+def test_forest_tells_planted_credentials_from_look_alikes_on_held_out_rows(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(vocabulary, k=60)), "en", f"web{k % 3}", 0, "") for k in range(500)], DOCS)
+    found = secrets.planted_features(docs, secrets.dictionary(docs))
+    learn = F.xxhash64("before", "after") % 2 == 0
+    held = secrets.judged(found.where(~learn), secrets.fit(found.where(learn))).select("label", "is_secret").collect()
+    assert len(held) > 350 and sum(r.is_secret == (r.label == 1) for r in held) > 0.95 * len(held)
