@@ -101,13 +101,14 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def planted(docs: DataFrame, texts: int = PLANTED_TEXTS) -> DataFrame:
-    """Texts with one made-up credential (``label`` 1) or look-alike (0) each, among words of at most ``texts`` documents.
+    """Texts with one made-up credential (``label`` 1) or look-alike (0) each, among the first words of at most ``texts`` documents.
 
     The same signs introduce both: what follows them decides.
     """
-    words = F.filter(F.split(filled(docs["text"]), r"\s+"), lambda w: w.rlike(r"^\p{L}+$"))
+    words = F.slice(F.filter(F.split(filled(docs["text"]), r"\s+", 40), lambda w: w.rlike(r"^\p{L}{1,30}$")), 1, 12)
     chosen = (docs.select(words.alias("words"), filled(docs["source"]).alias("source"), F.sha2(filled(docs["text"]), 256).alias("digest"))
-              .where(F.size("words") >= 12).distinct().orderBy("digest").limit(texts))
+              .where(F.size("words") == 12).groupBy("digest").agg(F.min(F.struct("words", "source")).alias("first"))
+              .orderBy("digest").limit(texts).select("digest", "first.*"))
     digest, word = F.col("digest"), lambda k: F.get("words", F.lit(k))
     pick = lambda place, options: F.get(F.array(*options), (F.conv(F.substring(digest, place, 4), 16, 10).cast("int") % len(options)).cast("int"))
     packed = F.base64(F.unhex(digest))
