@@ -13,4 +13,7 @@ thin job ``(spark, tables_dir)`` that applies it to the whole landed table:
 * ``web_archives``  -- WARC files rewritten to one gzip member per record
 * ``language_model``-- smoothed n-gram scores from a backoff automaton
 * ``shared_lines``  -- lines repeated across documents, as keep bitmaps
+* ``periodic_runs`` -- stretches of words that repeat with a period, found and collapsed
+* ``quality_classifier`` -- learned word and subword vectors that score a text's quality
+* ``prefix_trie``   -- beginnings that conversations share, and the words this saves
 """

@@ -159,5 +159,6 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     words = materialize(dictionary(docs))
     model = fit(planted_features(docs, words))
-    return judged(with_features(findings(docs), words), model).select(
+    found = materialize(findings(docs))  # the scan is the costly part, and the features read it twice
+    return judged(with_features(found, words), model).select(
         "doc_id", "path", "place", F.sha2("candidate", 256).alias("candidate_sha256"), *NUMBERS, "probability", "is_secret")
