@@ -81,6 +81,8 @@ def test_backfill_parks_prices_and_records_failed_days(spark, small, tmp_path, m
     assert [json.loads(r.row_payload)["fincode"] for r in parked] == [99_999_999]
     events = store.read("run_attempts", SCHEMAS["run_attempts"]).collect()
     assert [(r.status, r.rows_received, r.rows_rejected) for r in events] == [("SUCCESS", 2, 1)]
+    days.load_prices(job, changes, version=2)  # done in this context, so it is left out
+    assert store.read("run_attempts", SCHEMAS["run_attempts"]).count() == 1
 
     def broken(*_):
         raise ValueError("no space left")
