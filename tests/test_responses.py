@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedkeeper.functions.envelope import canonical_text, decode_envelope_text
+from feedkeeper.functions.envelope import ENVELOPE_ARROW, PART_CHARS, canonical_text, decode_envelope_text, in_parts
 from feedkeeper.plans import deliveries as D
 
 SPEC_TABLES = ["feed_catalog", "feed_columns", "stockexchangemaster", "company_master",
@@ -187,3 +187,11 @@ def test_repeats_across_days(spark, small):
     skipped = {r["delivery_id"]: r["skipped"] for r in D.skip_unchanged(spark, d).collect()}
     # An invalid delivery leaves the baseline; it carries over day boundaries.
     assert skipped == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True}
+
+
+def test_only_a_bounded_part_of_a_batch_is_held_decoded():
+    body = '{"Table": [{"a": "' + "x" * (PART_CHARS // 4) + '"}]}'  # made up for the test
+    texts = [body, None, body, "{", *[body] * 5, body * 3, '{"Table": [{"b": 1}]}']
+    parts = list(in_parts(iter([pa.array(texts), pa.array([None, "{}"])]), decode_envelope_text, ENVELOPE_ARROW))
+    assert [len(part) for part in parts] == [6, 4, 1, 2]
+    assert [row["state"] for part in parts for row in part.to_pylist()] == [decode_envelope_text(t)[0] for t in [*texts, None, "{}"]]
