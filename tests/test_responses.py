@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feedkeeper.functions import envelope
 from feedkeeper.functions.envelope import ENVELOPE_ARROW, PART_CHARS, canonical_text, decode_envelope_text, in_parts
 from feedkeeper.plans import deliveries as D
 
@@ -195,3 +196,12 @@ def test_only_a_bounded_part_of_a_batch_is_held_decoded():
     parts = list(in_parts(iter([pa.array(texts), pa.array([None, "{}"])]), decode_envelope_text, ENVELOPE_ARROW))
     assert [len(part) for part in parts] == [6, 4, 1, 2]
     assert [row["state"] for part in parts for row in part.to_pylist()] == [decode_envelope_text(t)[0] for t in [*texts, None, "{}"]]
+
+
+def test_bodies_read_with_their_fingerprints_come_in_parts():
+    bodies = ['{"Table": [{"a": "' + letter * (PART_CHARS // 2) + '"}]}' for letter in "abcde"]  # made up for the test
+    parts = list(envelope._read_bodies.func(iter([pa.array(bodies)])))
+    assert [len(part) for part in parts] == [2, 2, 1]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["records"] for row in rows] == [decode_envelope_text(body)[1] for body in bodies]
+    assert len({row["fingerprint"] for row in rows}) == 5
