@@ -8,11 +8,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.envelope import read_body
 from feedkeeper.operators import ledger
-from feedkeeper.plans import days
+from feedkeeper.plans import days, deliveries
 from feedkeeper.plans.loads import FeedLoadJob
 from feedkeeper.sources.store import TableStore
 from feedkeeper.sources.tables import SCHEMAS, Tables
+from landing import DAY, landing, response
 
 
 def responses(spark, rows):
@@ -90,3 +92,25 @@ def test_backfill_parks_prices_and_records_failed_days(spark, small, tmp_path, m
     failed = days.backfill(spark, small, day, 2, TableStore(spark, str(tmp_path / "second"))).collect()
     assert sorted((r.requested_date, r.status, r.error_message) for r in failed) == [
         (day - dt.timedelta(days=1), "FAILED", "no space left"), (day, "FAILED", "no space left")]
+
+
+def test_backfill_reads_the_bodies_of_all_days_together(spark, small, tmp_path, monkeypatch):
+    readings = []
+
+    def counted(body):
+        readings.append(body)
+        return read_body(body)
+    monkeypatch.setattr(deliveries, "read_body", counted)
+    ten, eleven = ({"FINCODE": code, "COMPNAME": name, "FLAG": "A"} for code, name in ((10, "Ten"), (11, "Eleven")))
+    earlier = {"requested_date": DAY - dt.timedelta(days=1)}
+    tables = landing(spark, tmp_path / "tables", small, [
+        response(1, "Company_master", [{**ten, "COMPNAME": "Old"}]) | earlier, response(2, "Company_master", [ten]) | earlier,
+        response(3, "Stockexchangemaster", [{"STK_ID": 2, "STK_NAME": "Two", "FLAG": "A"}]) | earlier,
+        response(4, "Company_master", [ten, eleven])])
+    store = TableStore(spark, str(tmp_path / "store"))
+    events = days.backfill(spark, tables, DAY, 2, store).orderBy("event_at").collect()
+    assert [(r.requested_date, r.status, r.rows_received, r.rows_upserted) for r in events] == [
+        (DAY - dt.timedelta(days=1), "SUCCESS", 1, 1), (DAY - dt.timedelta(days=1), "SUCCESS", 1, 1), (DAY, "SUCCESS", 2, 1)]
+    companies = store.read_latest("company_master", SCHEMAS["company_master"])
+    assert {r.fincode: r.compname for r in companies.where("fincode > 9").collect()} == {10: "Ten", 11: "Eleven"}
+    assert len(readings) == 1
