@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import chain
@@ -52,25 +53,23 @@ def pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least).  At each place the layout with the most ids that fit is taken; none crosses
     into the next document.
     """
-    ids = np.ascontiguousarray(ids, np.uint64)
     total = len(ids)
     if not total:
         return np.zeros(0, "<u8"), np.zeros(0, np.int64)
     firsts = np.cumsum(counts) - counts
-    left = np.repeat(firsts + counts, counts) - np.arange(total)
+    left = np.minimum(np.repeat(firsts + counts, counts) - np.arange(total), LAYOUTS[0][0]).astype(np.uint8)
     layout = np.full(total, len(LAYOUTS) - 1, np.int8)
-    widest, covered = ids, 1  # the largest of the next ``covered`` ids at each place
-    for selector in range(len(LAYOUTS) - 2, -1, -1):
-        count, width = LAYOUTS[selector]
+    widest, covered = ids.astype(np.min_scalar_type(ids.max())), 1  # the largest of the next ``covered`` ids at each place
+    for count, width in LAYOUTS[-2::-1]:
         if count > total:
             break
         while covered < count:
             step = min(covered, count - covered)
             widest, covered = np.maximum(widest[:-step], widest[step:]), covered + step
-        fits = (widest < (1 << width)) & (left[:len(widest)] >= count)
+        fits = (widest >> width == 0) & (left[:len(widest)] >= count)
         if not fits.any():
             break
-        layout[:len(fits)][fits] = selector
+        layout[:len(fits)] -= fits  # what fits a layout fits all with fewer ids
     sizes = np.array([count for count, _ in LAYOUTS])
     following = (np.arange(total) + sizes[layout]).tolist()
     starts, at = [], 0
@@ -84,7 +83,7 @@ def pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count, width = LAYOUTS[selector]
         mine = np.flatnonzero(chosen == selector)
         shifts = np.arange(count, dtype=np.uint64) * np.uint64(width)
-        words[mine] |= np.bitwise_or.reduce(ids[places[mine, None] + np.arange(count)] << shifts, axis=1)
+        words[mine] |= np.bitwise_or.reduce(ids[places[mine, None] + np.arange(count)].astype(np.uint64) << shifts, axis=1)
     return words.astype("<u8"), np.searchsorted(places, firsts)
 
 
@@ -117,6 +116,16 @@ def _special(definition: str) -> dict[str, bytes]:
     return {token.content: np.array([code], "<u4").tobytes() for code, token in tokens.items() if token.special}
 
 
+@cache
+def _ends(definition: str) -> tuple[np.ndarray, int]:
+    """Per id, whether it ends a run of letters or of marks, and the id of ``MARK``."""
+    tokenizer = _tokenizer(definition)
+    last, suffix = np.zeros(tokenizer.get_vocab_size(), bool), tokenizer.model.end_of_word_suffix
+    if suffix:
+        last[[code for token, code in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    return last, tokenizer.encode(MARK.decode(), add_special_tokens=False).ids[0]
+
+
 def _words(text: str, special: Iterable[str]) -> list[bytes | str]:
     """The lower-cased words of ``text``, with the special tokens between them as they are."""
     held = [token for token in special if token in text]
@@ -129,8 +138,8 @@ def _words(text: str, special: Iterable[str]) -> list[bytes | str]:
 #: Ids by word, and by special token as a string.
 _known: dict[bytes | str, bytes] = {}
 #: Marks that may end a word; after a letter, the tokenizer always splits before them.
-CLOSING = b".,;:!?"
-#: A word of one id, put after each new word so that the ids of many can be cut apart.
+CLOSING = string.punctuation.encode()
+#: A word of one id, put after each new word that is not all letters so that the ids of many can be cut apart.
 MARK = b"0"
 #: Texts split into words at a time, which bounds memory.
 TEXTS = 256
@@ -148,28 +157,38 @@ def encode(texts: Sequence[str], definition: str) -> Iterator[bytes]:
         if len(_known) > KNOWN_WORDS:
             _known.clear()
         _known.update(special)
-        _learn(set().union(*split).difference(_known), _tokenizer(definition))
+        _learn(set().union(*split).difference(_known), definition)
         for words in split:
             yield b"".join(map(_known.__getitem__, words))
 
 
-def _learn(words: set[bytes], tokenizer: Tokenizer) -> None:
+def _encode_lines(words: list[bytes], gap: bytes, size: int, tokenizer: Tokenizer) -> Iterator[list[int]]:
+    """The ids of each ``size`` words, all of which are followed by ``gap``."""
+    lines = [(gap.join(words[at:at + size]) + gap).decode() for at in range(0, len(words), size)]
+    return (codes.ids for codes in tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+
+
+def _learn(words: set[bytes], definition: str) -> None:
     """Encode ``words`` many at a time and cut the ids where each word ends."""
+    tokenizer, (last, mark) = _tokenizer(definition), _ends(definition)
     closed = {word: len(stem) for word in words if (stem := word.rstrip(CLOSING)) != word and stem[-1:].isalpha()}
     parts = {part for word, cut in closed.items() for part in (word[:cut], word[cut:])}
     new = [word for word in (words - closed.keys()) | parts if word not in _known]
-    for marked in (False, True):
-        alone = [word for word in new if (MARK in word) == marked]
-        size = 1 if marked else 64
-        lines = [b"".join(word + b" " + MARK + b" " for word in alone[at:at + size]).decode() for at in range(0, len(alone), size)]
-        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        if marked:  # the mark's own id may occur inside these: only the last one is the mark
-            _known.update((word, np.array(codes.ids[:-1], "<u4").tobytes()) for word, codes in zip(alone, found))
-        elif alone:
-            ids = np.fromiter(chain.from_iterable(codes.ids for codes in found), "<u4")
-            ends = np.flatnonzero(ids == tokenizer.encode(MARK.decode(), add_special_tokens=False).ids[0])
-            ids, starts = ids.tobytes(), [0, *(ends + 1).tolist()]
-            _known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(alone, starts, ends.tolist()))
+    letters = [word for word, text in zip(new, b" ".join(new).decode().split(" ")) if text.isalpha()]
+    ids = np.fromiter(chain.from_iterable(_encode_lines(letters, b" ", 64, tokenizer)), "<u4")
+    ends = np.flatnonzero(last[ids]) + 1
+    if len(ends) == len(letters):  # else some letters are split off as marks
+        ids, ends = ids.tobytes(), ends.tolist()
+        _known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(letters, [0, *ends], ends))
+        new = [word for word in new if word not in _known]
+    gap = b" " + MARK + b" "
+    plain, marked = [word for word in new if MARK not in word], [word for word in new if MARK in word]
+    ids = np.fromiter(chain.from_iterable(_encode_lines(plain, gap, 64, tokenizer)), "<u4")
+    ends = np.flatnonzero(ids == mark)
+    ids, starts = ids.tobytes(), [0, *(ends + 1).tolist()]
+    _known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(plain, starts, ends.tolist()))
+    # The mark's own id may occur inside these: only the last one is the mark.
+    _known.update((word, np.array(ids[:-1], "<u4").tobytes()) for word, ids in zip(marked, _encode_lines(marked, gap, 1, tokenizer)))
     _known.update((word, _known[word[:cut]] + _known[word[cut:]]) for word, cut in closed.items())
 
 

@@ -183,6 +183,30 @@ def test_token_files(spark, docs, texts):
     assert token_files.encoded(empty(spark)).count() == 0
 
 
+def test_words_of_letters_are_encoded_once_and_on_their_own(monkeypatch):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    tokenizer, lines = Tokenizer.from_file(path), []
+
+    class Recording:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            lines.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "_known", {})
+    monkeypatch.setattr(token_files, "_tokenizer", lambda definition: Recording())
+    texts = ["Plorvane quistel", "plorvane) (quistel# \"plorvane\" quistel's'", "plorvane*** \u0130stel \ufb1d\u05d0 stra\u00dfe"]  # made up for the test
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    got = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in token_files.encode([text], definition)]
+    assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(lines[0].split()) == ["plorvane", "quistel"]
+    assert [word for line in lines for word in line.split()].count("plorvane") == 1
+
+
 def test_special_tokens_inside_texts_keep_their_ids():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
